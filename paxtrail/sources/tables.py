@@ -199,10 +199,18 @@ def merge_fill_missing(stored: DataFrame, batch: DataFrame, key: Sequence[str] |
 # sinks
 # --------------------------------------------------------------------------
 
+def _read_or_empty(spark: SparkSession, path: str, schema: StructType | None,
+                   rows: DataFrame) -> DataFrame:
+    # the stored table with its own columns, or an empty one shaped like the new rows
+    if table_exists(spark, path):
+        return read_table(spark, path, schema)
+    return spark.createDataFrame([], schema if schema is not None else rows.schema)
+
+
 def replace_by_id(spark: SparkSession, path: str, rows: DataFrame, key: Sequence[str] | str = "id",
                   schema: StructType | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace rows of the table at ``path`` by key and commit a new version."""
-    target = read_table(spark, path, schema if schema is not None else rows.schema)
+    target = _read_or_empty(spark, path, schema, rows)
     merged = replace_rows(target, rows, key)
     vp = write_table(merged, path, partition_by)
     return spark.read.parquet(vp)
@@ -212,7 +220,7 @@ def upsert_by_id(spark: SparkSession, path: str, patch: DataFrame, key: Sequence
                  schema: StructType | None = None, null_overwrites: bool = False,
                  partition_by: Sequence[str] = ()) -> DataFrame:
     """Upsert a patch into the table at ``path`` and commit a new version."""
-    target = read_table(spark, path, schema if schema is not None else patch.schema)
+    target = _read_or_empty(spark, path, schema, patch)
     merged = upsert_rows(target, patch, key, null_overwrites)
     vp = write_table(merged, path, partition_by)
     return spark.read.parquet(vp)
