@@ -30,7 +30,8 @@ def _publish(df: DataFrame, target: str | None, name: str, period_col: str) -> D
     target = target or new_scratch_path(spark, name)
     append_period(df, target, period_col)
     periods = df.select(period_col).distinct()
-    return spark.read.parquet(target).join(periods, period_col, "left_semi").select(*df.columns)
+    return (spark.read.schema(df.schema).parquet(target).join(periods, period_col, "left_semi")
+            .select(*df.columns))
 
 
 def daily_flights(spark: SparkSession, root: str, day: dt.date = params.REPORT_DAY,
