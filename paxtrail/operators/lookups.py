@@ -44,10 +44,14 @@ def dictionary_lookup(dictionary: DataFrame, domain: str, code: str = "code",
 
 
 def province_lookup(facilities: DataFrame) -> DataFrame:
-    """One row per airport code with its smallest (province code, province) pair."""
+    """One row per airport code with its smallest (province code, province) pair.
+
+    Rows without a province code carry no province and are skipped; for one
+    code a named province is preferred to a NULL name.
+    """
     return (
-        facilities.groupBy(F.col("jcszdm").alias("code"))
-        .agg(F.min(F.struct("sfxzqh", "sfm")).alias("p"))
+        facilities.where(F.col("sfxzqh").isNotNull()).groupBy(F.col("jcszdm").alias("code"))
+        .agg(F.min(F.struct("sfxzqh", F.col("sfm").isNull().alias("no_name"), "sfm")).alias("p"))
         .select("code", F.col("p.sfxzqh").alias("province_code"), F.col("p.sfm").alias("province"))
     )
 

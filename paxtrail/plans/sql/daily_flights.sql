@@ -3,8 +3,9 @@ WITH vb AS (SELECT DISTINCT * EXCLUDE (fd), fd AS flight_date FROM (SELECT *, CA
      air AS (SELECT coalesce(n.code, p.code) AS code, n.name, p.province_code, p.province FROM
   (SELECT itemValue AS code, min(itemName) AS name FROM dict_items
    WHERE dictLabel = 'DB_YW_JCDM' AND xtZxbz = '0' GROUP BY itemValue) n
-  FULL JOIN (SELECT jcszdm AS code, arg_min(sfxzqh, (sfxzqh, sfm)) AS province_code,
-                    arg_min(sfm, (sfxzqh, sfm)) AS province FROM facilities GROUP BY jcszdm) p
+  FULL JOIN (SELECT jcszdm AS code, arg_min({'c': sfxzqh, 'n': sfm}, (sfxzqh, sfm)).c AS province_code,
+                    arg_min({'c': sfxzqh, 'n': sfm}, (sfxzqh, sfm)).n AS province
+             FROM facilities WHERE sfxzqh IS NOT NULL GROUP BY jcszdm) p
   ON n.code = p.code),
      fl AS (SELECT DISTINCT flightNo, qfsj, ddsj, qfjcdm, ddjcdm FROM vb WHERE flight_date = DATE '2024-03-15')
 SELECT fl.flightNo AS flight_no, DATE '2024-03-15' AS flight_date, fl.qfsj AS dep_time,

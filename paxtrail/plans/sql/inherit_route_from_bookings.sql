@@ -8,5 +8,5 @@ WITH donor AS (
         SELECT DISTINCT 'boardings', rowkey, upper(cNumber || flightNo || flightDate) FROM boardings)
 SELECT tg.feed, tg.id, on_.label AS origin_name, op_.province_code AS origin_province_code, op_.province AS origin_province, dn_.label AS dest_name, dp_.province_code AS dest_province_code, dp_.province AS dest_province
 FROM tg JOIN (SELECT k, r.o AS o, r.d AS d FROM donor) x ON tg.k = x.k
-LEFT JOIN (SELECT itemValue AS code, min(itemName) AS label FROM dict_items WHERE dictLabel = 'DB_YW_JCDM' AND xtZxbz = '0' GROUP BY itemValue) on_ ON x.o = on_.code LEFT JOIN (SELECT jcszdm AS code, arg_min(sfxzqh, (sfxzqh, sfm)) AS province_code, arg_min(sfm, (sfxzqh, sfm)) AS province FROM facilities GROUP BY jcszdm) op_ ON x.o = op_.code
-      LEFT JOIN (SELECT itemValue AS code, min(itemName) AS label FROM dict_items WHERE dictLabel = 'DB_YW_JCDM' AND xtZxbz = '0' GROUP BY itemValue) dn_ ON x.d = dn_.code LEFT JOIN (SELECT jcszdm AS code, arg_min(sfxzqh, (sfxzqh, sfm)) AS province_code, arg_min(sfm, (sfxzqh, sfm)) AS province FROM facilities GROUP BY jcszdm) dp_ ON x.d = dp_.code
+LEFT JOIN (SELECT itemValue AS code, min(itemName) AS label FROM dict_items WHERE dictLabel = 'DB_YW_JCDM' AND xtZxbz = '0' GROUP BY itemValue) on_ ON x.o = on_.code LEFT JOIN (SELECT jcszdm AS code, arg_min({'c': sfxzqh, 'n': sfm}, (sfxzqh, sfm)).c AS province_code, arg_min({'c': sfxzqh, 'n': sfm}, (sfxzqh, sfm)).n AS province FROM facilities WHERE sfxzqh IS NOT NULL GROUP BY jcszdm) op_ ON x.o = op_.code
+      LEFT JOIN (SELECT itemValue AS code, min(itemName) AS label FROM dict_items WHERE dictLabel = 'DB_YW_JCDM' AND xtZxbz = '0' GROUP BY itemValue) dn_ ON x.d = dn_.code LEFT JOIN (SELECT jcszdm AS code, arg_min({'c': sfxzqh, 'n': sfm}, (sfxzqh, sfm)).c AS province_code, arg_min({'c': sfxzqh, 'n': sfm}, (sfxzqh, sfm)).n AS province FROM facilities WHERE sfxzqh IS NOT NULL GROUP BY jcszdm) dp_ ON x.d = dp_.code
