@@ -27,6 +27,7 @@ from paxtrail.operators.filters import ingest_window
 from paxtrail.operators.lookups import ROUTE_COLUMNS, airport_lookup, sized_broadcast, with_route
 from paxtrail.operators.stitch import stitch_latest_records
 from paxtrail.plans import params
+from paxtrail.plans.checkpoints import CheckpointLog, read_increment
 from paxtrail.plans.journeys import load_stages
 from paxtrail.sources.feeds import read_feed
 from paxtrail.sources.schemas import DOCUMENT_COLUMN, PASSENGER_FEEDS, STAGE_FEEDS, VOLUME_FEEDS
@@ -78,6 +79,30 @@ def mirror_full(spark: SparkSession, root: str, mirrors: Mapping[str, str] | Non
     return out
 
 
+def mirror_incremental(spark: SparkSession, root: str, mirrors: Mapping[str, str],
+                       log: CheckpointLog, run_start: dt.datetime) -> DataFrame:
+    """Upsert passenger-feed rows ingested since the mirror checkpoint into the mirrors.
+
+    Rows ingested at or after the position minus one hour are normalized and
+    upserted by id: feed columns take the new values while columns added
+    since (tags, routes) survive, and stub rows are completed. The checkpoint
+    advances to ``run_start`` only after every mirror is written; a failed run
+    restarts from the old position and, the upserts being idempotent,
+    duplicates nothing.
+    """
+    for feed in PASSENGER_FEEDS:
+        raw = read_increment(read_feed(spark, root, feed), log, params.MIRRORS_PIPELINE)
+        upsert_by_id(spark, mirrors[feed], mirror_rows(feed, raw))
+    log.advance(params.MIRRORS_PIPELINE, run_start)
+    out = None
+    for feed in PASSENGER_FEEDS:
+        t = read_table(spark, mirrors[feed])
+        tags = F.col("tags") if "tags" in t.columns else F.lit(None).cast("string")
+        part = t.select(F.lit(feed).alias("feed"), "id", "journey_key", "ingested_at", tags.alias("tags"))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def mirror_arrivals_enriched(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Mirror every arrival with its journey key, flight date and six route columns."""
     airports = sized_broadcast(airport_lookup(read_feed(spark, root, "dict_items"),

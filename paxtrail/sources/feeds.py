@@ -41,10 +41,14 @@ def scan_published(spark: SparkSession, path: str, schema: StructType,
                    where: str | None = None, columns: Sequence[str] | None = None) -> DataFrame:
     """Read a published Parquet table back with a declared schema, filter and projection.
 
-    A table that was never written reads as empty with the declared columns, so
+    A versioned table is read at its newest committed version. A table that was never written reads as empty with the declared columns, so
     a first run of an incremental job needs no special case.
     """
-    if path_exists(spark, path):
+    from paxtrail.sources.tables import current_version_path
+    version = current_version_path(spark, path)
+    if version is not None:
+        df = spark.read.schema(schema).parquet(version)
+    elif path_exists(spark, path):
         df = spark.read.schema(schema).parquet(path)
     else:
         df = spark.createDataFrame([], schema)
