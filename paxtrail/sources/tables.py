@@ -18,6 +18,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.types import StructType
 
 _VERSION_PREFIX = "_v"
@@ -137,11 +138,35 @@ def replace_rows(target: DataFrame, rows: DataFrame, key: Sequence[str] | str =
     """
     key = [key] if isinstance(key, str) else list(key)
     new = rows.dropDuplicates(key)
-    kept = target.join(new.select(*key), key, "left_anti")
+    kept = target.join(bounded_broadcast(new.select(*key)), key, "left_anti")
     return kept.unionByName(new, allowMissingColumns=True).select(
         *target.columns, *[c for c in new.columns if c not in target.columns])
 
 
+# Largest patch or key set, in estimated bytes, that a merge broadcasts.
+MERGE_BROADCAST_MAX_BYTES = 64 * 1024 * 1024
+
+
+def _width(dtype: T.DataType) -> int:
+    # rough bytes per value: strings and nested values dominate wide patches
+    if isinstance(dtype, (T.StringType, T.BinaryType)):
+        return 32
+    if isinstance(dtype, (T.ArrayType, T.MapType, T.StructType)):
+        return 64
+    return 8
+
+
+def bounded_broadcast(df: DataFrame, max_bytes: int = MERGE_BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only when a bounded row count proves it small.
+
+    The row bound comes from the byte budget and the schema's estimated row
+    width, so a wide patch gets a proportionally smaller row bound.
+    """
+    width = max(1, sum(_width(f.dataType) for f in df.schema.fields))
+    max_rows = max(1, max_bytes // width)
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 def upsert_rows(target: DataFrame, patch: DataFrame, key: Sequence[str] | str = "id",
                 null_overwrites: bool = False) -> DataFrame:
     """Insert rows or update only the supplied columns, adding new columns.
@@ -149,26 +174,37 @@ def upsert_rows(target: DataFrame, patch: DataFrame, key: Sequence[str] | str =
     A NULL in the patch leaves the stored value unless ``null_overwrites``;
     ``''`` is a value. Ids only in the patch become stub rows. Applying the
     same patch twice changes nothing.
+
+    The stored table is never shuffled for a small patch: it left-joins the
+    patch (broadcast when a bounded count allows), and the stub ids come from
+    a semi-join of the stored key column alone against the patch keys.
     """
     key = [key] if isinstance(key, str) else list(key)
     p = patch.dropDuplicates(key)
     p = p.select(*key, *[F.col(c).alias(f"__p_{c}") for c in p.columns if c not in key],
                  F.lit(True).alias("__in_patch"))
-    joined = target.join(p, key, "full")
-    cols = []
+    p = bounded_broadcast(p)
+    updated = target.join(p, key, "left")
+    existing = target.select(*key).join(p.select(*key), key, "left_semi")
+    stubs = p.join(existing, key, "left_anti")
+    cols_updated, cols_stub = [], []
     for c in target.columns:
         if c in key:
-            cols.append(F.col(c))
+            cols_updated.append(F.col(c))
+            cols_stub.append(F.col(c))
         elif c in patch.columns:
             pc = F.col(f"__p_{c}")
-            cols.append((F.when(F.col("__in_patch"), pc).otherwise(F.col(c)) if null_overwrites
-                         else F.coalesce(pc, F.col(c))).alias(c))
+            cols_updated.append((F.when(F.col("__in_patch"), pc).otherwise(F.col(c)) if null_overwrites
+                                 else F.coalesce(pc, F.col(c))).alias(c))
+            cols_stub.append(pc.alias(c))
         else:
-            cols.append(F.col(c))
+            cols_updated.append(F.col(c))
+            cols_stub.append(F.lit(None).cast(target.schema[c].dataType).alias(c))
     for c in patch.columns:
         if c not in target.columns and c not in key:
-            cols.append(F.col(f"__p_{c}").alias(c))
-    return joined.select(*cols)
+            cols_updated.append(F.col(f"__p_{c}").alias(c))
+            cols_stub.append(F.col(f"__p_{c}").alias(c))
+    return updated.select(*cols_updated).unionByName(stubs.select(*cols_stub))
 
 
 def merge_fill_missing(stored: DataFrame, batch: DataFrame, key: Sequence[str] | str = "journey_key",
