@@ -11,10 +11,16 @@ from pyspark.sql import functions as F
 
 from paxtrail.functions import CATEGORY_FLAGS, valid_document
 from paxtrail.operators.aggregates import on_flight_day
-from paxtrail.operators.enrich import category_flags, enrich_journeys, flag_categories
+from paxtrail.operators import stitch as stitching
+from paxtrail.operators.enrich import (category_flags, decode_booking_labels, decode_facilities,
+                                       enrich_journeys, enrich_route, flag_categories)
+from paxtrail.operators.enrich import inherit_route_from_bookings as inherit_route_op
 from paxtrail.operators.filters import active_rows, ingest_window
-from paxtrail.operators.normalize import NORMALIZERS, normalize_alerts
-from paxtrail.operators.stitch import STAGES, journey_columns, stitch_latest_records
+from paxtrail.operators.lookups import ROUTE_COLUMNS
+from paxtrail.operators.normalize import (NORMALIZERS, normalize_alerts, normalize_boardings,
+                                          normalize_bookings, normalize_checkins,
+                                          normalize_screenings)
+from paxtrail.operators.stitch import STAGES, JOURNEY_COLUMNS, journey_columns, stitch_latest_records
 from paxtrail.plans import params
 from paxtrail.plans.checkpoints import CheckpointLog
 from paxtrail.sources.feeds import read_feed
@@ -203,40 +209,37 @@ def _all_stages(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 def stitch_journeys(spark: SparkSession, root: str) -> DataFrame:
     """Every combination of one record per present stage (all fan-out), with its anchor."""
-    from paxtrail.operators.stitch import stitch_journeys as op
-    return op(_all_stages(spark, root))
+    return stitching.stitch_journeys(_all_stages(spark, root))
 
 
 def journeys_from_booking(spark: SparkSession, root: str) -> DataFrame:
-    from paxtrail.operators.stitch import journeys_from_booking as op
-    return op(_all_stages(spark, root))
+    """Journeys anchored at the booking stage, as their four stage ids."""
+    return stitching.journeys_from_booking(_all_stages(spark, root))
 
 
 def journeys_from_checkin(spark: SparkSession, root: str) -> DataFrame:
-    from paxtrail.operators.stitch import journeys_from_checkin as op
-    return op(_all_stages(spark, root))
+    """Journeys anchored at the checkin stage, as their four stage ids."""
+    return stitching.journeys_from_checkin(_all_stages(spark, root))
 
 
 def journeys_from_screening(spark: SparkSession, root: str) -> DataFrame:
-    from paxtrail.operators.stitch import journeys_from_screening as op
-    return op(_all_stages(spark, root))
+    """Journeys anchored at the screening stage, as their four stage ids."""
+    return stitching.journeys_from_screening(_all_stages(spark, root))
 
 
 def journeys_from_boarding(spark: SparkSession, root: str) -> DataFrame:
-    from paxtrail.operators.stitch import journeys_from_boarding as op
-    return op(_all_stages(spark, root))
+    """Journeys anchored at the boarding stage, as their four stage ids."""
+    return stitching.journeys_from_boarding(_all_stages(spark, root))
 
 
 def stitch_journeys_latest(spark: SparkSession, root: str) -> DataFrame:
     """One journey per anchor record with the newest record of each other stage."""
-    from paxtrail.operators.stitch import JOURNEY_COLUMNS
     return journey_columns(stitch_latest_records(_all_stages(spark, root))).select(*JOURNEY_COLUMNS)
 
 
 def stitch_stage_detail(spark: SparkSession, root: str) -> DataFrame:
     """Latest stitch exposing each stage's own seat and boarding number."""
-    from paxtrail.operators.stitch import stitch_stage_detail as op
-    return op(_all_stages(spark, root))
+    return stitching.stitch_stage_detail(_all_stages(spark, root))
 
 
 def enrich_journeys_view(spark: SparkSession, root: str,
@@ -251,7 +254,6 @@ def enrich_journeys_view(spark: SparkSession, root: str,
 
 def flag_bookings(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct booking with the live alert categories matching its journey key."""
-    from paxtrail.operators.normalize import normalize_bookings
     b = normalize_bookings(read_feed(spark, root, "bookings")).select("id", "journey_key")
     b = b.dropDuplicates(["id"])
     return flag_categories(b, load_alerts(spark, root)).select("id", "journey_key", *FLAGS)
@@ -259,8 +261,6 @@ def flag_bookings(spark: SparkSession, root: str) -> DataFrame:
 
 def decode_booking_dictionary(spark: SparkSession, root: str) -> DataFrame:
     """Dictionary labels of each distinct booking: document type, division, airports."""
-    from paxtrail.operators.enrich import decode_booking_labels
-    from paxtrail.operators.normalize import normalize_bookings
     b = normalize_bookings(read_feed(spark, root, "bookings")).dropDuplicates(["id"])
     out = decode_booking_labels(b, read_feed(spark, root, "dict_items"))
     return out.select("id", "doc_type_name", "division_code", "division_name", "origin_name",
@@ -269,8 +269,6 @@ def decode_booking_dictionary(spark: SparkSession, root: str) -> DataFrame:
 
 def decode_facility_names(spark: SparkSession, root: str) -> DataFrame:
     """Counter names of check-ins and lane names of screenings."""
-    from paxtrail.operators.enrich import decode_facilities
-    from paxtrail.operators.normalize import normalize_checkins, normalize_screenings
     return decode_facilities(normalize_checkins(read_feed(spark, root, "checkins")),
                              normalize_screenings(read_feed(spark, root, "screenings")),
                              read_feed(spark, root, "facilities"))
@@ -278,9 +276,6 @@ def decode_facility_names(spark: SparkSession, root: str) -> DataFrame:
 
 def enrich_booking_routes(spark: SparkSession, root: str) -> DataFrame:
     """The six route columns of each distinct booking."""
-    from paxtrail.operators.enrich import enrich_route
-    from paxtrail.operators.lookups import ROUTE_COLUMNS
-    from paxtrail.operators.normalize import normalize_bookings
     b = normalize_bookings(read_feed(spark, root, "bookings")).select(
         "id", "origin", "dest").dropDuplicates(["id"])
     out = enrich_route(b, read_feed(spark, root, "dict_items"), read_feed(spark, root, "facilities"))
@@ -289,13 +284,10 @@ def enrich_booking_routes(spark: SparkSession, root: str) -> DataFrame:
 
 def inherit_route_from_bookings(spark: SparkSession, root: str) -> DataFrame:
     """Route patches for screenings and boardings from the newest booking of their key."""
-    from paxtrail.operators.enrich import enrich_route, inherit_route_from_bookings as op
-    from paxtrail.operators.normalize import (normalize_boardings, normalize_bookings,
-                                              normalize_screenings)
     bookings = normalize_bookings(read_feed(spark, root, "bookings")).where(
         F.col("journey_key").isNotNull())
     donors = enrich_route(bookings.select("journey_key", "ingested_at", "id", "origin", "dest"),
                           read_feed(spark, root, "dict_items"), read_feed(spark, root, "facilities"))
     targets = {"screenings": normalize_screenings(read_feed(spark, root, "screenings")),
                "boardings": normalize_boardings(read_feed(spark, root, "boardings"))}
-    return op(targets, donors)
+    return inherit_route_op(targets, donors)

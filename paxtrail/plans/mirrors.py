@@ -37,6 +37,8 @@ from paxtrail.sources.tables import (
     read_table,
     replace_by_id,
     upsert_by_id,
+    upsert_rows,
+    write_table,
 )
 
 MIRROR_COLUMNS = ["id", "journey_key", "flight_date", "ingested_at", "division_code", "deleted"]
@@ -68,6 +70,27 @@ def mirror_feeds(spark: SparkSession, root: str, feeds: tuple[str, ...],
     return mirrors
 
 
+def mirror_table(spark: SparkSession, root: str, feed: str, mirrors: Mapping[str, str]) -> DataFrame:
+    """The stored mirror of ``feed`` when a path is given, else the mirror rows of its feed."""
+    if feed in mirrors:
+        return read_table(spark, mirrors[feed])
+    return mirror_rows(feed, read_feed(spark, root, feed))
+
+
+def publish_patch(spark: SparkSession, root: str, feed: str, patch: DataFrame,
+                  mirrors: dict[str, str]) -> None:
+    """Upsert ``patch`` onto the mirror of ``feed`` by id.
+
+    A mirror that is not given yet is built from its feed with the patch
+    applied in the same write, so the table is written once, not twice.
+    """
+    if feed in mirrors:
+        upsert_by_id(spark, mirrors[feed], patch)
+    else:
+        mirrors[feed] = new_scratch_path(spark, f"mirror_{feed}")
+        write_table(upsert_rows(mirror_rows(feed, read_feed(spark, root, feed)), patch), mirrors[feed])
+
+
 def mirror_full(spark: SparkSession, root: str, mirrors: Mapping[str, str] | None = None) -> DataFrame:
     """Normalize all rows of the five passenger feeds, alerts and alert sources into
     seven mirrors (replace by id); returns the mirrored keys and derived columns."""
@@ -123,24 +146,20 @@ def tag_alert_sources(spark: SparkSession, root: str, target: str | None = None)
 def propagate_tags(spark: SparkSession, root: str, mirrors: Mapping[str, str] | None = None) -> DataFrame:
     """Patch alert tags onto the four stage mirrors, inserting stubs for unknown ids.
 
-    Mirrors that are not given are first built from their feeds.
+    Mirrors that are not given are built from their feeds in the same write.
     """
     stage_feeds = tuple(STAGE_FEEDS.values())
-    missing = tuple(f for f in stage_feeds if not mirrors or f not in mirrors)
     paths = dict(mirrors or {})
-    paths.update(mirror_feeds(spark, root, missing))
     known = None
     for f in stage_feeds:
-        part = read_table(spark, paths[f]).select(F.lit(f).alias("feed"), "id")
+        part = mirror_table(spark, root, f, paths).select(F.lit(f).alias("feed"), "id")
         known = part if known is None else known.unionByName(part)
     patches = propagate_tags_op(read_feed(spark, root, "alert_sources"),
                                 read_feed(spark, root, "alerts"), known,
                                 {f: f for f in stage_feeds}).cache()
     for f in stage_feeds:
-        patch = patches.where(F.col("feed") == f).select("id", "tags")
-        upsert_by_id(spark, paths[f], patch)
-    out = patches.select("feed", "id", "tags", "stub")
-    return out
+        publish_patch(spark, root, f, patches.where(F.col("feed") == f).select("id", "tags"), paths)
+    return patches.select("feed", "id", "tags", "stub")
 
 
 def alert_trail(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -227,13 +246,23 @@ def backfill_catchup(mirrors: Mapping[str, DataFrame], airports: DataFrame, now:
     return b.unionByName(inherited_patch(targets, donors))
 
 
-def apply_route_patches(spark: SparkSession, paths: Mapping[str, str], patches: DataFrame) -> None:
-    """Upsert route patches onto each mirror by id, bookings first."""
+def apply_route_patches(spark: SparkSession, paths: Mapping[str, str], patches: DataFrame,
+                        root: str | None = None) -> dict[str, str]:
+    """Upsert route patches onto each mirror by id, bookings first.
+
+    With ``root``, feeds that have no mirror path yet get one, built from the
+    feed with the patch applied; returns the mirror paths.
+    """
     order = ["bookings", "arrivals", "checkins", "screenings", "boardings"]
+    out = dict(paths)
+    feeds = set(r["feed"] for r in patches.select("feed").distinct().collect()) if root else set()
     for feed in order:
-        if feed in paths:
-            upsert_by_id(spark, paths[feed],
-                         patches.where(F.col("feed") == feed).select("id", *ROUTE_COLUMNS))
+        patch = patches.where(F.col("feed") == feed).select("id", *ROUTE_COLUMNS)
+        if feed in out:
+            upsert_by_id(spark, out[feed], patch)
+        elif root is not None and feed in feeds:
+            publish_patch(spark, root, feed, patch, out)
+    return out
 
 
 def backfill_routes_catchup(spark: SparkSession, root: str, now: dt.datetime = params.RUN_TIME,
@@ -245,12 +274,13 @@ def backfill_routes_catchup(spark: SparkSession, root: str, now: dt.datetime = p
     """
     feeds = ("bookings", "screenings", "boardings")
     paths = dict(mirrors or {})
-    paths.update(mirror_feeds(spark, root, tuple(f for f in feeds if f not in paths)))
-    tables = {f: read_table(spark, paths[f]) for f in feeds}
+    tables = {f: mirror_table(spark, root, f, paths) for f in feeds}
     airports = sized_broadcast(airport_lookup(read_feed(spark, root, "dict_items"),
                                               read_feed(spark, root, "facilities")))
     patches = backfill_catchup(tables, airports, now).cache()
-    apply_route_patches(spark, paths, patches)
+    for f in feeds:
+        publish_patch(spark, root, f, patches.where(F.col("feed") == f).select("id", *ROUTE_COLUMNS),
+                      paths)
     return patches
 
 
@@ -269,11 +299,11 @@ def backfill_routes_range(spark: SparkSession, root: str,
 
     Without a mirror path the arrivals mirror is built from the feed first.
     """
-    paths = {"arrivals": mirror} if mirror else mirror_feeds(spark, root, ("arrivals",))
+    paths = {"arrivals": mirror} if mirror else {}
     airports = sized_broadcast(airport_lookup(read_feed(spark, root, "dict_items"),
                                               read_feed(spark, root, "facilities")))
-    patches = backfill_range(read_table(spark, paths["arrivals"]), airports, start, end).cache()
-    apply_route_patches(spark, paths, patches)
+    patches = backfill_range(mirror_table(spark, root, "arrivals", paths), airports, start, end).cache()
+    publish_patch(spark, root, "arrivals", patches.select("id", *ROUTE_COLUMNS), paths)
     return patches.select("id", *ROUTE_COLUMNS)
 
 
@@ -299,18 +329,15 @@ def inherit_routes_from_journeys(spark: SparkSession, root: str,
     airports = sized_broadcast(airport_lookup(read_feed(spark, root, "dict_items"),
                                               read_feed(spark, root, "facilities")))
     patches = with_route(chosen, airports, "origin_code", "dest_code").cache()
-    feeds = ("screenings", "boardings")
     paths = dict(mirrors or {})
-    paths.update(mirror_feeds(spark, root, tuple(f for f in feeds if f not in paths)))
-    for feed in feeds:
-        rows = patches.where(F.col("feed") == feed).drop("feed")
-        upsert_by_id(spark, paths[feed], rows)
+    for feed in ("screenings", "boardings"):
+        publish_patch(spark, root, feed, patches.where(F.col("feed") == feed).drop("feed"), paths)
     return patches.select("feed", "id", "origin_code", "dest_code", *ROUTE_COLUMNS)
 
 
 __all__ = [
     "PASSENGER_FEEDS", "mirror_rows", "mirror_feeds", "mirror_full", "mirror_arrivals_enriched",
     "tag_alert_sources", "propagate_tags", "alert_trail", "backfill_today", "backfill_catchup",
-    "backfill_range", "apply_route_patches", "backfill_routes_catchup", "backfill_routes_range",
+    "backfill_range", "apply_route_patches", "mirror_table", "publish_patch", "backfill_routes_catchup", "backfill_routes_range",
     "inherit_routes_from_journeys",
 ]
