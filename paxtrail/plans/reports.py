@@ -20,7 +20,7 @@ from paxtrail.operators.aggregates import on_flight_day
 from paxtrail.operators.lookups import airport_lookup, sized_broadcast
 from paxtrail.plans import params
 from paxtrail.sources.feeds import read_feed
-from paxtrail.sources.schemas import DOCUMENT_COLUMN, STAGE_FEEDS, VOLUME_FEEDS
+from paxtrail.sources.schemas import DOCUMENT_COLUMN, PASSENGER_FEEDS, STAGE_FEEDS, VOLUME_FEEDS
 from paxtrail.sources.tables import append_period, new_scratch_path
 
 
@@ -147,3 +147,28 @@ def checked_in_not_boarded(spark: SparkSession, root: str,
     return open_.groupBy("journey_key").agg(
         F.max(F.struct("ingested_at", "rowkey")).getField("rowkey").alias("checkin_id"),
         F.count_distinct("rowkey").alias("checkins"))
+
+
+def late_stage_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Per passenger feed and flight day: rows, rows ingested after their flight
+    day, and the largest lag in days.
+
+    This is the evidence for how far back an incremental read must reach: a
+    record ingested days after its flight must still find its journey, which
+    is why the journey refresh re-stitches touched keys from their history.
+    Rows with an unreadable flight date or ingest time are left out.
+    """
+    out = None
+    for feed in PASSENGER_FEEDS:
+        df = read_feed(spark, root, feed).select(
+            flight_date("flightDate").alias("flight_date"),
+            F.to_date(audit_time("xtLrsj")).alias("ingest_day"))
+        part = (df.where(F.col("flight_date").isNotNull() & F.col("ingest_day").isNotNull())
+                .withColumn("lag", F.datediff("ingest_day", "flight_date"))
+                .groupBy("flight_date")
+                .agg(F.count(F.lit(1)).alias("rows"),
+                     F.count_if(F.col("lag") > 0).alias("late_rows"),
+                     F.max("lag").alias("max_lag_days"))
+                .select(F.lit(feed).alias("feed"), "flight_date", "rows", "late_rows", "max_lag_days"))
+        out = part if out is None else out.unionByName(part)
+    return out
