@@ -18,16 +18,35 @@ AIRPORT_DOMAIN = "DB_YW_JCDM"
 DOC_TYPE_DOMAIN = "DB_GA_ZJLX"
 DIVISION_DOMAIN = "DB_GA_XZQH"
 
-# Largest lookup, in rows, that is broadcast to every executor.
+# Largest lookup, in rows, that is broadcast to every executor, and the byte
+# budget under which the planner's own size estimate is enough proof.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``dim`` for broadcast only when it has at most ``max_rows`` rows.
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df``'s plan, in bytes.
 
-    The count reads at most ``max_rows + 1`` rows of an already reduced
+    For plans of scans, filters, projections and aggregates it is derived
+    from the input files and does not shrink below the real output.
+    """
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    except Exception:
+        return None
+
+
+def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                    max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``dim`` for broadcast only when it is proven small.
+
+    The planner's size estimate settles most lookups without running a job;
+    otherwise a count reads at most ``max_rows + 1`` rows of the reduced
     lookup. Larger lookups are returned unchanged and join by shuffle.
     """
+    est = estimated_bytes(dim)
+    if est is not None and est <= max_bytes:
+        return F.broadcast(dim)
     n = dim.limit(max_rows + 1).count()
     return F.broadcast(dim) if n <= max_rows else dim
 

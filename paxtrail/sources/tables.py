@@ -157,11 +157,18 @@ def _width(dtype: T.DataType) -> int:
 
 
 def bounded_broadcast(df: DataFrame, max_bytes: int = MERGE_BROADCAST_MAX_BYTES) -> DataFrame:
-    """Mark ``df`` for broadcast only when a bounded row count proves it small.
+    """Mark ``df`` for broadcast only when it is proven small.
 
-    The row bound comes from the byte budget and the schema's estimated row
-    width, so a wide patch gets a proportionally smaller row bound.
+    The planner's size estimate settles it when it is within the budget;
+    otherwise a bounded row count decides, with the row bound taken from the
+    byte budget and the schema's estimated row width.
     """
+    try:
+        est = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    except Exception:
+        est = None
+    if est is not None and est <= max_bytes:
+        return F.broadcast(df)
     width = max(1, sum(_width(f.dataType) for f in df.schema.fields))
     max_rows = max(1, max_bytes // width)
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
