@@ -8,6 +8,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from paxtrail.functions import CATEGORY_FLAGS, valid_document
 from paxtrail.operators.aggregates import on_flight_day
@@ -24,8 +25,8 @@ from paxtrail.operators.stitch import STAGES, JOURNEY_COLUMNS, journey_columns,
 from paxtrail.plans import params
 from paxtrail.plans.checkpoints import CheckpointLog
 from paxtrail.sources.feeds import read_feed
-from paxtrail.sources.schemas import DOCUMENT_COLUMN, STAGE_FEEDS
-from paxtrail.sources.tables import new_scratch_path, read_table, write_table
+from paxtrail.sources.schemas import DOCUMENT_COLUMN, STAGE_FEEDS, feed_schema
+from paxtrail.sources.tables import new_scratch_path, read_partitioned, write_partitions
 
 FLAGS = list(CATEGORY_FLAGS)
 
@@ -39,6 +40,11 @@ JOURNEY_TABLE_COLUMNS = [
     "ingested_at", *FLAGS, "computed_at",
 ]
 
+# The journeys table is partitioned by flight date: a journey key carries its
+# raw flight date, so every key lives in exactly one partition and merges
+# rewrite only the partitions of the keys they touch.
+PARTITION_COLUMN = "flight_date"
+
 BUILD_COLUMNS = ["id", "journey_key", "anchor", "booking_id", "checkin_id", "screening_id",
                  "boarding_id", "doc_no", "flight_no", "flight_date", "passenger_name", "seat",
                  "boarding_no", "origin_name", "dest_name", "gender_label", *FLAGS, "computed_at"]
@@ -99,9 +105,9 @@ def build_journeys(spark: SparkSession, root: str, cutoff: dt.datetime = params.
     rows = journey_rows(load_stages(spark, root, cutoff), load_alerts(spark, root),
                         read_feed(spark, root, "dict_items"), read_feed(spark, root, "facilities"),
                         run_time)
-    vp = write_table(rows, target)
+    write_partitions(rows, target, PARTITION_COLUMN, replace_all=True)
     log.advance(params.JOURNEYS_PIPELINE, cutoff)
-    return spark.read.parquet(vp).select(*BUILD_COLUMNS)
+    return read_journeys(spark, target).select(*BUILD_COLUMNS)
 
 
 def refresh_journeys(spark: SparkSession, root: str, journeys: str, log: CheckpointLog,
@@ -140,12 +146,14 @@ def refresh_journeys(spark: SparkSession, root: str, journeys: str, log: Checkpo
             touched_lone.where(F.col("stage") == s).select("id"), "id", "left_semi")
         scoped[s] = keyed.unionByName(lone)
     fresh = journey_rows(scoped, None, read_feed(spark, root, "dict_items"),
-                         read_feed(spark, root, "facilities"), run_time)
-    stored = read_table(spark, journeys)
-    merged = merge_journeys(stored, fresh)
-    vp = write_table(merged, journeys)
+                         read_feed(spark, root, "facilities"), run_time).persist()
+    # the flight days of the touched keys: bounded by the calendar, not the data
+    days = [r[0] for r in fresh.select(PARTITION_COLUMN).distinct().collect()]
+    stored = read_journeys(spark, journeys, days)
+    write_partitions(merge_journeys(stored, fresh), journeys, PARTITION_COLUMN)
+    fresh.unpersist()
     log.advance(params.JOURNEYS_PIPELINE, run_start)
-    return spark.read.parquet(vp)
+    return read_journeys(spark, journeys)
 
 
 def merge_journeys(stored: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -177,10 +185,35 @@ def reflag(journeys: DataFrame, alerts: DataFrame) -> DataFrame:
 
 
 def reflag_journeys(spark: SparkSession, root: str, journeys: str) -> DataFrame:
-    """Patch flags from all live alerts onto the journeys table at ``journeys``."""
-    stored = read_table(spark, journeys)
-    vp = write_table(reflag(stored, load_alerts(spark, root)), journeys)
-    return spark.read.parquet(vp).select("id", "journey_key", *FLAGS)
+    """Patch flags from all live alerts onto the journeys table at ``journeys``.
+
+    Only the flight-day partitions holding a journey that some live category
+    alert matches are rewritten.
+    """
+    alerts = load_alerts(spark, root)
+    flagged_keys = category_flags(active_rows(alerts, "deleted")).select(
+        F.col("__flag_key").alias("journey_key"))
+    stored = read_journeys(spark, journeys)
+    days = [r[0] for r in stored.join(flagged_keys, "journey_key", "left_semi")
+            .select(PARTITION_COLUMN).distinct().collect()]
+    if days:
+        write_partitions(reflag(read_journeys(spark, journeys, days), alerts), journeys,
+                         PARTITION_COLUMN)
+    return read_journeys(spark, journeys).select("id", "journey_key", *FLAGS)
+
+
+def journeys_schema(spark: SparkSession) -> StructType:
+    """Schema of the published journeys table."""
+    empty = {s: spark.createDataFrame([], NORMALIZERS[STAGE_FEEDS[s]](
+        spark.createDataFrame([], feed_schema(STAGE_FEEDS[s]))).schema) for s in STAGES}
+    return journey_rows(empty, None, spark.createDataFrame([], feed_schema("dict_items")),
+                        spark.createDataFrame([], feed_schema("facilities")),
+                        dt.datetime(2000, 1, 1)).schema
+
+
+def read_journeys(spark: SparkSession, journeys: str, days: list | None = None) -> DataFrame:
+    """The published journeys, or only those of some flight days."""
+    return read_partitioned(spark, journeys, PARTITION_COLUMN, journeys_schema(spark), days)
 
 
 def alerted_journeys_day(spark: SparkSession, root: str, day: dt.date = params.REPORT_DAY,

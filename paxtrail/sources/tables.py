@@ -307,3 +307,107 @@ def append_to_catalog(rows: DataFrame, table: str, path: str | None = None) -> N
 def export_jdbc(rows: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
     """Overwrite a relational table with ``rows`` over JDBC."""
     rows.write.mode("overwrite").jdbc(url, table, properties=properties or {})
+
+
+# --------------------------------------------------------------------------
+# partition-versioned tables
+# --------------------------------------------------------------------------
+#
+# A table keyed so that every key lives in exactly one partition (journeys by
+# flight date) can be merged partition by partition. Each partition folder
+# ``<col>=<value>`` holds committed versions ``v=<n>``; a version counts once
+# its ``_COMMITTED`` marker exists, and readers take each partition's newest
+# committed version. A merge rewrites only the partitions it touches; a crash
+# leaves either the old or the new version of each partition, and because the
+# merges are idempotent a rerun converges.
+
+_COMMITTED = "_COMMITTED"
+_EMPTY = "_EMPTY"
+_DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def partition_dir_name(col: str, value) -> str:
+    """Folder name of a partition value, as Spark writes it."""
+    if value is None:
+        return f"{col}={_DEFAULT_PARTITION}"
+    return f"{col}={value.isoformat() if hasattr(value, 'isoformat') else value}"
+
+
+def _glob_names(spark: SparkSession, pattern: str) -> list[tuple[str, str]]:
+    """(partition folder, version folder) names of every path matching ``pattern``."""
+    fs, p = _fs(spark, pattern)
+    found = fs.globStatus(p)
+    out = []
+    for st in (found or []):
+        version = st.getPath().getParent()
+        out.append((version.getParent().getName(), version.getName()))
+    return out
+
+
+def _committed(spark: SparkSession, path: str, col: str) -> dict[str, int]:
+    """Newest committed version number of every partition."""
+    best: dict[str, int] = {}
+    for part, version in _glob_names(spark, f"{path}/{col}=*/v=*/{_COMMITTED}"):
+        if version[2:].isdigit():
+            best[part] = max(best.get(part, 0), int(version[2:]))
+    return best
+
+
+def read_partitioned(spark: SparkSession, path: str, col: str, schema: StructType,
+                     values: Sequence | None = None) -> DataFrame:
+    """Current rows of a partition-versioned table, optionally of some partitions only.
+
+    ``schema`` lists the data columns and the partition column. Two listings
+    find every partition's newest committed version, whatever the count of
+    partitions.
+    """
+    wanted = None if values is None else {partition_dir_name(col, v) for v in values}
+    current = _committed(spark, path, col)
+    empty = {(p, v) for p, v in _glob_names(spark, f"{path}/{col}=*/v=*/{_EMPTY}")}
+    leaves = [f"{path}/{part}/v={n}" for part, n in sorted(current.items())
+              if (wanted is None or part in wanted) and (part, f"v={n}") not in empty]
+    if not leaves:
+        return spark.createDataFrame([], schema)
+    full = StructType(list(schema.fields) + [T.StructField("v", T.IntegerType())])
+    return (spark.read.schema(full).option("basePath", path).parquet(*leaves)
+            .select(*schema.fieldNames()))
+
+
+def write_partitions(df: DataFrame, path: str, col: str, replace_all: bool = False,
+                     order_col: str = "id") -> list[str]:
+    """Commit the partitions present in ``df`` as their next versions.
+
+    Every partition in ``df`` is replaced whole; others keep their current
+    version, unless ``replace_all``, which commits an empty version for every
+    stored partition that ``df`` lacks. Rows are range-partitioned on
+    (partition column, ``order_col``) before the write, so each task writes
+    few partitions and a partition holding a third of the rows still spreads
+    over many tasks. Returns the partition folders written.
+    """
+    spark = df.sparkSession
+    staging = f"{path}/_staging/{uuid.uuid4().hex}"
+    (df.repartitionByRange(col, order_col).write.mode("errorifexists")
+     .partitionBy(col).parquet(staging))
+    jvm = spark.sparkContext._jvm
+    Path = jvm.org.apache.hadoop.fs.Path
+    current = _committed(spark, path, col)
+    sfs, pattern = _fs(spark, f"{staging}/{col}=*")
+    staged = sorted(st.getPath().getName() for st in (sfs.globStatus(pattern) or []))
+    fs, _ = _fs(spark, path)
+    written = []
+    for name in staged:
+        nxt = current.get(name, 0) + 1
+        fs.mkdirs(Path(f"{path}/{name}"))
+        if not fs.rename(Path(f"{staging}/{name}"), Path(f"{path}/{name}/v={nxt}")):
+            raise RuntimeError(f"could not commit partition {path}/{name}")
+        fs.create(Path(f"{path}/{name}/v={nxt}/{_COMMITTED}")).close()
+        written.append(name)
+    if replace_all:
+        for name, n in current.items():
+            if name not in written:
+                folder = f"{path}/{name}/v={n + 1}"
+                fs.mkdirs(Path(folder))
+                fs.create(Path(f"{folder}/{_EMPTY}")).close()
+                fs.create(Path(f"{folder}/{_COMMITTED}")).close()
+    fs.delete(Path(staging), True)  # the emptied staging folder this call created
+    return written

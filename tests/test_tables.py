@@ -57,3 +57,25 @@ def test_append_period_replaces_only_its_period(spark):
     append_period(spark.createDataFrame([("a", 3, d1)], schema), path, "period")
     got = rows_of(spark.read.schema(schema).parquet(path).collect())
     assert got == [("a", 2, "2024-03-02"), ("a", 3, "2024-03-01")]
+
+
+def test_partitioned_table_rewrites_only_touched_partitions(spark):
+    import datetime as dt
+    from paxtrail.sources.tables import read_partitioned, write_partitions
+    schema = spark.createDataFrame([], "id string, v2 string, day date").schema
+    path = new_scratch_path(spark, "parts")
+    d1, d2, d3 = dt.date(2024, 1, 1), dt.date(2024, 1, 2), None
+    first = spark.createDataFrame([("a", "x", d1), ("b", "y", d2), ("c", "z", d3)], schema)
+    assert sorted(write_partitions(first, path, "day", replace_all=True)) == sorted(
+        ["day=2024-01-01", "day=2024-01-02", "day=__HIVE_DEFAULT_PARTITION__"])
+    # rewrite one partition only; the others keep their version
+    write_partitions(spark.createDataFrame([("a", "x2", d1), ("d", "w", d1)], schema), path, "day")
+    got = rows_of(read_partitioned(spark, path, "day", schema).collect())
+    assert got == [("a", "x2", "2024-01-01"), ("b", "y", "2024-01-02"), ("c", "z", None),
+                   ("d", "w", "2024-01-01")]
+    only = rows_of(read_partitioned(spark, path, "day", schema, [d2]).collect())
+    assert only == [("b", "y", "2024-01-02")]
+    # a full replacement empties partitions it does not carry
+    write_partitions(spark.createDataFrame([("e", "q", d2)], schema), path, "day", replace_all=True)
+    assert rows_of(read_partitioned(spark, path, "day", schema).collect()) == [("e", "q", "2024-01-02")]
+    assert read_partitioned(spark, new_scratch_path(spark, "none"), "day", schema).count() == 0
