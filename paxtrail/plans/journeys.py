@@ -184,21 +184,28 @@ def reflag(journeys: DataFrame, alerts: DataFrame) -> DataFrame:
                         for c in journeys.columns])
 
 
-def reflag_journeys(spark: SparkSession, root: str, journeys: str) -> DataFrame:
-    """Patch flags from all live alerts onto the journeys table at ``journeys``.
+def reflag_partitions(spark: SparkSession, journeys: str, alerts: DataFrame,
+                      schema: StructType | None = None) -> None:
+    """Patch flags from normalized ``alerts`` onto the journeys table at ``journeys``.
 
     Only the flight-day partitions holding a journey that some live category
-    alert matches are rewritten.
+    alert matches are rewritten; finding them reads just the key and day
+    columns of the table.
     """
-    alerts = load_alerts(spark, root)
+    schema = schema or journeys_schema(spark)
     flagged_keys = category_flags(active_rows(alerts, "deleted")).select(
         F.col("__flag_key").alias("journey_key"))
-    stored = read_journeys(spark, journeys)
+    stored = read_partitioned(spark, journeys, PARTITION_COLUMN, schema)
     days = [r[0] for r in stored.join(flagged_keys, "journey_key", "left_semi")
             .select(PARTITION_COLUMN).distinct().collect()]
     if days:
-        write_partitions(reflag(read_journeys(spark, journeys, days), alerts), journeys,
-                         PARTITION_COLUMN)
+        touched = read_partitioned(spark, journeys, PARTITION_COLUMN, schema, days)
+        write_partitions(reflag(touched, alerts), journeys, PARTITION_COLUMN)
+
+
+def reflag_journeys(spark: SparkSession, root: str, journeys: str) -> DataFrame:
+    """Patch flags from all live alerts onto the journeys table at ``journeys``."""
+    reflag_partitions(spark, journeys, load_alerts(spark, root))
     return read_journeys(spark, journeys).select("id", "journey_key", *FLAGS)
 
 
