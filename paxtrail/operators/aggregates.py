@@ -62,6 +62,19 @@ def on_flight_day(raw_col: str, day: dt.date) -> Column:
     return F.col(raw_col).isin(flight_day_literals(day)) & (flight_date(raw_col) == F.lit(day))
 
 
+def on_flight_days(raw_col: str, days) -> Column:
+    """Rows whose raw flight date parses to one of ``days``; None stands for an
+    unreadable date. The spellings of the real days reach the scan."""
+    real = sorted({d for d in days if d is not None})
+    cond = F.lit(False)
+    if real:
+        spellings = sorted({x for d in real for x in flight_day_literals(d)})
+        cond = F.col(raw_col).isin(spellings) & flight_date(raw_col).isin(real)
+    if any(d is None for d in days):
+        cond = cond | flight_date(raw_col).isNull()
+    return cond
+
+
 def valid_bookings(bookings: DataFrame) -> DataFrame:
     """Bookings with a valid document and a real flight date, exact repeats once."""
     return (bookings.where(valid_document("zjhm"))

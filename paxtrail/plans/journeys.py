@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paxtrail.functions import CATEGORY_FLAGS, valid_document
-from paxtrail.operators.aggregates import on_flight_day
+from paxtrail.operators.aggregates import on_flight_day, on_flight_days
 from paxtrail.operators import stitch as stitching
 from paxtrail.operators.enrich import (category_flags, decode_booking_labels, decode_facilities,
                                        enrich_journeys, enrich_route, flag_categories)
@@ -51,7 +51,8 @@ BUILD_COLUMNS = ["id", "journey_key", "anchor", "booking_id", "checkin_id", "scr
 
 
 def load_stages(spark: SparkSession, root: str, cutoff: dt.datetime | None = None,
-                valid_only: bool = True, day: dt.date | None = None) -> dict[str, DataFrame]:
+                valid_only: bool = True, day: dt.date | None = None,
+                days: list | None = None) -> dict[str, DataFrame]:
     """Normalized stage feeds, optionally cut by ingest time, document and flight day.
 
     Filters are applied to the raw columns before normalizing so that they
@@ -67,6 +68,8 @@ def load_stages(spark: SparkSession, root: str, cutoff: dt.datetime | None = Non
             raw = raw.where(valid_document(DOCUMENT_COLUMN[feed]))
         if day is not None:
             raw = raw.where(on_flight_day("flightDate", day))
+        if days is not None:
+            raw = raw.where(on_flight_days("flightDate", days))
         out[stage] = NORMALIZERS[feed](raw)
     return out
 
@@ -125,20 +128,25 @@ def refresh_journeys(spark: SparkSession, root: str, journeys: str, log: Checkpo
     run_time = run_time or run_start
     since = log.position(params.JOURNEYS_PIPELINE)
     since = since - params.OVERLAP if since is not None else None
-    history = load_stages(spark, root)
     touched = None
-    for s, df in history.items():
+    for s in STAGES:
         feed = STAGE_FEEDS[s]
         raw = read_feed(spark, root, feed)
         raw = ingest_window(raw, start=since) if since is not None else raw.where(
             F.col("xtLrsj").isNotNull())
         new = NORMALIZERS[feed](raw.where(valid_document(DOCUMENT_COLUMN[feed])))
-        part = new.select("journey_key", F.when(F.col("journey_key").isNull(), F.col("id"))
-                          .alias("lone_id"), F.lit(s).alias("stage"))
+        part = new.select("journey_key", "flight_date",
+                          F.when(F.col("journey_key").isNull(), F.col("id")).alias("lone_id"),
+                          F.lit(s).alias("stage"))
         touched = part if touched is None else touched.unionByName(part)
+    touched = touched.persist()
     touched_keys = touched.where(F.col("journey_key").isNotNull()).select("journey_key").distinct()
     touched_lone = touched.where(F.col("journey_key").isNull()).select(
         F.col("lone_id").alias("id"), "stage").distinct()
+    # every record of a key flies on the key's day: the history read is cut to
+    # the touched days (a calendar-bounded list) before the key semi-join
+    days = [r[0] for r in touched.select("flight_date").distinct().collect()]
+    history = load_stages(spark, root, days=days)
     scoped = {}
     for s, df in history.items():
         keyed = df.join(touched_keys, "journey_key", "left_semi")
@@ -152,6 +160,7 @@ def refresh_journeys(spark: SparkSession, root: str, journeys: str, log: Checkpo
     stored = read_journeys(spark, journeys, days)
     write_partitions(merge_journeys(stored, fresh), journeys, PARTITION_COLUMN)
     fresh.unpersist()
+    touched.unpersist()
     log.advance(params.JOURNEYS_PIPELINE, run_start)
     return read_journeys(spark, journeys)
 

@@ -411,3 +411,21 @@ def write_partitions(df: DataFrame, path: str, col: str, replace_all: bool = Fal
                 fs.create(Path(f"{folder}/{_COMMITTED}")).close()
     fs.delete(Path(staging), True)  # the emptied staging folder this call created
     return written
+
+
+def upsert_partitions(spark: SparkSession, path: str, rows: DataFrame, key: Sequence[str] | str,
+                      col: str, schema: StructType) -> list[str]:
+    """Upsert ``rows`` into the partition-versioned table at ``path`` by ``key``.
+
+    The rows carry their partition column, and a key's copies always share
+    it (a record's ingest day), so only the partitions the rows fall in are
+    read and rewritten. Returns the partition folders written.
+    """
+    key = [key] if isinstance(key, str) else list(key)
+    # the partitions of one batch: bounded by the calendar, not by the rows
+    values = [r[0] for r in rows.select(col).distinct().collect()]
+    if not values:
+        return []
+    stored = read_partitioned(spark, path, col, schema, values)
+    return write_partitions(upsert_rows(stored, rows.select(*schema.fieldNames()), key), path, col,
+                            order_col=key[0])

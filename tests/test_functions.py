@@ -57,3 +57,12 @@ def test_day_literals_cover_every_spelling(spark):
     assert {"05MAR24", "5MAR24", "5mar24", "05Mar24"} <= set(lits)
     df = spark.createDataFrame([(x,) for x in lits], "d string")
     assert df.where(flight_date("d") == F.lit(dt.date(2024, 3, 5))).count() == len(lits)
+
+
+def test_flight_days_filter_keeps_unreadable_dates_only_when_asked(spark):
+    from paxtrail.operators.aggregates import on_flight_days
+    df = spark.createDataFrame([("15JAN24",), ("5jan24",), ("16JAN24",), ("31FEB24",), (None,)], "d string")
+    picked = {r["d"] for r in df.where(on_flight_days("d", [dt.date(2024, 1, 15)])).collect()}
+    assert picked == {"15JAN24"}
+    picked = {r["d"] for r in df.where(on_flight_days("d", [dt.date(2024, 1, 5), None])).collect()}
+    assert picked == {"5jan24", "31FEB24", None}
