@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -322,6 +323,7 @@ def export_jdbc(rows: DataFrame, url: str, table: str, properties: dict[str, str
 # merges are idempotent a rerun converges.
 
 _COMMITTED = "_COMMITTED"
+COMMIT_THREADS = 16
 _EMPTY = "_EMPTY"
 _DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -394,21 +396,26 @@ def write_partitions(df: DataFrame, path: str, col: str, replace_all: bool = Fal
     sfs, pattern = _fs(spark, f"{staging}/{col}=*")
     staged = sorted(st.getPath().getName() for st in (sfs.globStatus(pattern) or []))
     fs, _ = _fs(spark, path)
-    written = []
-    for name in staged:
+
+    def commit(name: str) -> str:
         nxt = current.get(name, 0) + 1
         fs.mkdirs(Path(f"{path}/{name}"))
         if not fs.rename(Path(f"{staging}/{name}"), Path(f"{path}/{name}/v={nxt}")):
             raise RuntimeError(f"could not commit partition {path}/{name}")
         fs.create(Path(f"{path}/{name}/v={nxt}/{_COMMITTED}")).close()
-        written.append(name)
-    if replace_all:
-        for name, n in current.items():
-            if name not in written:
-                folder = f"{path}/{name}/v={n + 1}"
-                fs.mkdirs(Path(folder))
-                fs.create(Path(f"{folder}/{_EMPTY}")).close()
-                fs.create(Path(f"{folder}/{_COMMITTED}")).close()
+        return name
+
+    def empty(name: str) -> None:
+        folder = f"{path}/{name}/v={current[name] + 1}"
+        fs.mkdirs(Path(folder))
+        fs.create(Path(f"{folder}/{_EMPTY}")).close()
+        fs.create(Path(f"{folder}/{_COMMITTED}")).close()
+
+    # partition commits are independent file-system calls: run them side by side
+    with ThreadPoolExecutor(max_workers=COMMIT_THREADS) as pool:
+        written = list(pool.map(commit, staged))
+        if replace_all:
+            list(pool.map(empty, [n for n in current if n not in set(written)]))
     fs.delete(Path(staging), True)  # the emptied staging folder this call created
     return written
 
