@@ -44,3 +44,12 @@ def test_feed_volume_days_fill_zeros(spark):
     out = agg.daily_feed_volume_all_days({"bookings": bookings}, dt.date(2024, 1, 1), dt.date(2024, 1, 3))
     assert sorted((str(r["period"]), r["rows"]) for r in out.collect()) == [
         ("2024-01-01", 0), ("2024-01-02", 2), ("2024-01-03", 0)]
+
+
+def test_approx_passengers_within_five_percent_of_exact(spark, sf001):
+    from paxtrail.plans import reports
+    approx = {r["id"]: r["passengers_estimate"] for r in reports.approx_daily_passengers(spark, sf001).collect()}
+    exact = {r["id"]: r["passengers"] for r in reports.daily_passengers_all_days(spark, sf001).collect()}
+    assert set(approx) == set(exact)
+    for day, n in exact.items():
+        assert abs(approx[day] - n) <= 0.05 * n, day
