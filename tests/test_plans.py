@@ -40,3 +40,13 @@ def test_latest_stitch_shuffles_each_input_by_key_once(spark, sf001):
 def test_lookups_are_broadcast(spark, sf001):
     plan = _plan(journeys.enrich_booking_routes(spark, sf001))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_lookups_over_the_bound_are_not_broadcast(spark):
+    from paxtrail.operators.lookups import sized_broadcast
+    from paxtrail.sources.tables import bounded_broadcast
+    dim = spark.createDataFrame([(str(i), "x") for i in range(5)], "code string, label string")
+    assert sized_broadcast(dim, max_rows=2, max_bytes=1) is dim
+    assert sized_broadcast(dim, max_rows=10, max_bytes=1) is not dim
+    assert bounded_broadcast(dim, max_bytes=1) is dim
+    assert bounded_broadcast(dim) is not dim
