@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paxtrail.llm import copies, mixture, nearest, personal_data, repeated_lines, token_files, tokens, toxicity
+from paxtrail.llm import copies, mixture, near_copies, nearest, passages, personal_data, repeated_lines, token_files, tokens, toxicity
 
 #: Documents whose labels a fit never sees: every fifth by a checksum of the id.
 HELD_OUT = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
@@ -25,6 +25,17 @@ def vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def drop_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Remove bytes in strings of 100 bytes that appeared before."""
+    rows = passages.drop_repeated(table(spark, root, "documents"))
+    return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def find_near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """The class of near copies that each document belongs to."""
+    return near_copies.classes(table(spark, root, "documents")).withColumn("kept", F.col("doc_id") == F.col("class_id"))
+
+
 def encode_documents(spark: SparkSession, root: str) -> DataFrame:
     """Encode every text and decode the ids again."""
     ranks = vocabulary("byte_bpe_50k.tiktoken")
@@ -60,11 +71,14 @@ def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
     rows = table(spark, root, "documents").select("doc_id", personal_data.find(F.col("text")).alias("found"))
     plain = F.filter("found", lambda s: s["plain"])
 
+    def number(kind):
+        return F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     return rows.select(
-        "doc_id", *[F.size(F.filter(plain, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS],
+        "doc_id", *map(number, personal_data.KINDS),
         F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
 
 

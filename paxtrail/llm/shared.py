@@ -8,44 +8,20 @@ word.
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-#: The characters that separate words and pad lines: space and U+0009 to U+000D.
-BLANKS = " \t\n\x0b\x0c\r"
+from pyspark.sql import DataFrame
 
-
-def shared_folder(spark: SparkSession) -> str:
-    """A new folder name under ``spark.checkpoint.dir``, which all executors share.
-
-    Only a local session may do without the setting; it gets a temporary folder.
-    """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        if not spark.sparkContext.master.startswith("local") or "cluster" in spark.sparkContext.master:
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        base = tempfile.mkdtemp(prefix="paxtrail-")
-        spark.conf.set("spark.checkpoint.dir", base)
-    return f"{base.rstrip('/')}/corpus-{uuid.uuid4().hex}"
+from paxtrail.sources.tables import new_scratch_path
 
 
 def cut(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet to the shared folder and read it back."""
-    path = shared_folder(df.sparkSession)
+    path = new_scratch_path(df.sparkSession, "corpus")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def squeezed(text):
-    """Column ``text`` (NULL: empty) without any blank."""
-    return F.translate(F.coalesce(text, F.lit("")), BLANKS, "")
-
-
 def joined(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts of an Arrow column end to end, and where each begins.
 
@@ -111,9 +87,7 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, kept: np.ndarray | None =
     first = np.flatnonzero(begins)
     if not len(first):
         return np.zeros(0, np.uint64), np.zeros(len(starts), np.int64)
-    place = np.arange(len(data), dtype=np.int64)
-    place -= np.repeat(first, np.diff(np.append(first, len(data)))) if first[0] == 0 else np.concatenate(
-        [np.zeros(first[0], np.int64), np.repeat(first, np.diff(np.append(first, len(data))))])
+    place = np.arange(len(data)) - np.repeat(np.append(0, first), np.diff(np.concatenate([[0], first, [len(data)]])))
     codes = _CODES[data]
     codes *= _POWERS[place & 63]
     codes[~inside[:-1]] = 0

@@ -23,8 +23,9 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paxtrail.llm.shared import cut, shared_folder
+from paxtrail.llm.shared import cut
 from paxtrail.llm.tokens import codec
+from paxtrail.sources.tables import new_scratch_path
 
 #: Bytes of tokens that a reader turns into rows at a time.
 READ_AT_ONCE = 8 << 20
@@ -41,7 +42,7 @@ def write(docs: DataFrame, vocabulary: str, end_id: int, folder: str | None = No
 
     Returns the manifest: folder, name, width, n_docs, n_tokens and base.
     """
-    folder = folder or shared_folder(docs.sparkSession)
+    folder = folder or new_scratch_path(docs.sparkSession, "tokens")
 
     def shard(batches):
         by, name = codec(vocabulary), uuid.uuid4().hex
