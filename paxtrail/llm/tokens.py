@@ -1,10 +1,9 @@
 """Byte-level BPE: texts to token ids, token ids to bytes.
 
 The model sees bytes as printable characters, one for each byte value; the
-reverse table turns tokens back into bytes. Texts are cut before every space
-that follows a non-blank, which is always a border of the split pattern, and
-each distinct chunk is encoded once and remembered, so frequent words cost one
-lookup. Results equal encoding the whole text at once.
+reverse table turns tokens back into bytes. Each distinct match of the split
+pattern is encoded once and remembered, so frequent words cost one lookup.
+Results equal encoding the whole text at once.
 
 NULL and empty texts have no tokens. A vocabulary is a file of ranks (one
 base64 token and its rank a line) or a ``tokenizers`` JSON file; every worker
@@ -15,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import functools
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +26,21 @@ from pyspark.sql import types as T
 #: What is encoded separately: contractions, letters, digits, signs, blanks.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPLIT = regex.compile(PATTERN)
-_BLANK_THEN_SPACE = [c + " " for c in map(chr, range(0x3001)) if regex.match(r"\s", c)]
-#: Distinct chunks a worker remembers before it starts afresh (some 100 MB).
+#: Distinct matches a worker remembers before it starts afresh (some 100 MB).
 REMEMBERED = 500_000
+#: Longer texts are split in parts of about this many characters.
+PART = 1 << 20
+#: Between a non-blank and a space there is always a border of the pattern.
+_BORDER = regex.compile(r"\S ")
+
+
+def parts(text: str) -> Iterator[str]:
+    """``text`` in parts that can be encoded one by one."""
+    first = 0
+    while len(text) - first > PART and (m := _BORDER.search(text, first + PART)):
+        yield text[first:m.start() + 1]
+        first = m.start() + 1
+    yield text[first:]
 
 
 def byte_alphabet() -> dict[int, str]:
@@ -38,6 +50,18 @@ def byte_alphabet() -> dict[int, str]:
     return {b: chr(b if b in own else next(other)) for b in range(256)}
 
 
+class Remembered(dict):
+    """Values by key, each made when it is first asked for."""
+
+    def __init__(self, make: Callable[[str], bytes]):
+        super().__init__()
+        self.make = make
+
+    def __missing__(self, key: str) -> bytes:
+        self[key] = value = self.make(key)
+        return value
+
+
 class Codec:
     """Encodes and decodes by one vocabulary file."""
 
@@ -65,47 +89,18 @@ class Codec:
             table = {r: t for t, r in ranks.items()}
         self.table = [table.get(i, b"") for i in range(max(table) + 1)]
         self.width = np.dtype("<u2" if len(self.table) <= 1 << 16 else "<u4")
-        self.stored = [np.array(i, self.width).tobytes() for i in range(len(self.table))]
-        self.known: dict[str, bytes] = {"": b""}
+        stored = [np.array(i, self.width).tobytes() for i in range(len(self.table))]
+        self.known = Remembered(lambda piece: b"".join([stored[t.id] for t in self.tokens(piece)]))
 
     def tokens(self, piece: str) -> list:
         """The model's tokens of one match of the pattern, in its alphabet."""
         return self.model.tokenize(piece.encode().decode("latin-1").translate(self.letters))
 
-    def _piece(self, piece: str) -> bytes:
-        held = self.known.get(piece)
-        if held is None:
-            held = self.known[piece] = b"".join([self.stored[t.id] for t in self.tokens(piece)])
-        return held
-
-    def _learn(self, chunks: list[str]) -> None:
-        if len(self.known) > REMEMBERED:
-            self.known = {"": b""}
-        for chunk in chunks:
-            if chunk not in self.known:
-                if chunk.isalpha() or chunk[0] == " " and chunk[1:].isalpha():
-                    self._piece(chunk)
-                else:
-                    self.known[chunk] = b"".join(map(self._piece, _SPLIT.findall(chunk)))
-
-    def packed(self, text: str) -> bytes:
+    def packed(self, text: str | None) -> bytes:
         """The ids of ``text`` as little-endian unsigned integers of ``width``."""
-        if not text:
-            return b""
-        if any(x in text for x in _BLANK_THEN_SPACE):
-            chunks = _SPLIT.findall(text)
-        else:
-            first, *rest = text.split(" ")
-            chunks = [first, *[" " + x for x in rest]]
-        out = []
-        for k in range(0, len(chunks), REMEMBERED):  # a very long text, in parts
-            part = chunks[k:k + REMEMBERED]
-            try:
-                out.append(b"".join(map(self.known.__getitem__, part)))
-            except KeyError:
-                self._learn(part)
-                out.append(b"".join(map(self.known.__getitem__, part)))
-        return b"".join(out)
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        return b"".join([self.known[piece] for part in parts(text or "") for piece in _SPLIT.findall(part)])
 
     def starts(self, text: str) -> list[int]:
         """For each token, the code point of ``text`` in which its first byte lies."""
@@ -133,6 +128,18 @@ def _lists(blobs: list[bytes], width: np.dtype) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(blobs), width).astype(np.int32)))
 
 
+def _decoded(lists: pa.ListArray, by: Codec) -> Iterator[bytes]:
+    """The bytes of each list of ids."""
+    offsets, values = np.asarray(lists.offsets), np.asarray(lists.values)
+    for first, last, held in zip(offsets[:-1], offsets[1:], np.asarray(lists.is_valid())):
+        yield by.decode(values[first:last].tolist() if held else [])
+
+
+def _own_step(ids: Column) -> Column:
+    """``ids`` behind a built-in expression, so that Spark encodes once for all their uses."""
+    return F.coalesce(ids, F.array().cast("array<int>"))
+
+
 def encode(text: Column, vocabulary: str) -> Column:
     """The token ids of ``text``, an array of int; none for NULL."""
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
@@ -157,15 +164,13 @@ def decode(ids: Column, vocabulary: str) -> Column:
     """The bytes that ``ids`` stand for (NULL: none); whole texts come back exactly."""
     @F.arrow_udf(T.BinaryType())
     def data(lists: pa.Array) -> pa.Array:
-        by = codec(vocabulary)
-        return pa.array([by.decode(x.values.to_pylist()) if x.is_valid else b"" for x in lists], pa.binary())
-    return data(ids)
+        return pa.array(list(_decoded(lists, codec(vocabulary))), pa.binary())
+    return data(_own_step(ids))
 
 
 def decode_text(ids: Column, vocabulary: str) -> Column:
     """Like ``decode``, as text. A character cut at either end becomes U+FFFD."""
     @F.arrow_udf(T.StringType())
     def text(lists: pa.Array) -> pa.Array:
-        by = codec(vocabulary)
-        return pa.array([by.decode(x.values.to_pylist() if x.is_valid else []).decode("utf-8", "replace") for x in lists], pa.string())
-    return text(ids)
+        return pa.array([x.decode("utf-8", "replace") for x in _decoded(lists, codec(vocabulary))], pa.string())
+    return text(_own_step(ids))
