@@ -7,8 +7,8 @@ documents and are judged on the texts as they came.
 Equal strings have the same smallest 32-byte gram (by hash). So texts are read
 as runs of starts that share their smallest gram, and only runs whose gram
 occurs again somewhere can hold a repeat. Those go to shards by gram, each
-distinct run of a group of documents once. A shard sorts its suffixes by
-induction, finds common prefixes of neighbours, and keeps the first place of
+distinct run of a group of documents once. A shard sorts the suffixes of runs that
+share a gram but differ by induction, finds common prefixes of neighbours, and keeps the first place of
 each string. A gram that very many groups hold is split: its strings travel one by one,
 by their own hash.
 
@@ -158,7 +158,7 @@ def _candidates(shards: int):
         ids = np.asarray(docs["doc_id"])[text]
         route = np.where(one, content, gram >> np.uint64(1))
         route = np.where(new, mix(route) % np.uint64(shards), np.uint64(key[0].as_py() % shards)).astype(np.int64)
-        places = np.stack([np.full(len(ids), key[0].as_py()), ids, first - starts[text], np.where(new, size, -size)], 1)
+        places = np.stack([np.full(len(ids), key[0].as_py()), ids, first - starts[text], np.where(new, size, -size), np.where(one, content, gram).view(np.int64)], 1)
         out = []
         for shard, rows in _by_bucket(route):
             fresh = rows[new[rows]]
@@ -204,17 +204,44 @@ def covered(places: np.ndarray, texts: np.ndarray) -> np.ndarray:
     return np.stack([places[run, 0], places[run, 1], places[run, 2] + first - spaced[run], last - first], 1)
 
 
+def _undecided(places: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Runs whose strings may equal others, and runs that are whole copies of earlier ones.
+
+    Equal strings share their gram. So a run that is the only text with its gram
+    can at most repeat itself, and then some 8 bytes start it more than once.
+    """
+    size = places[:, 3] + LENGTH - 1
+    begins = np.cumsum(size) - size
+    order = np.lexsort((places[:, 2], places[:, 1]))
+    _, first = np.unique(_string_hashes(texts, begins, size)[order], return_index=True)
+    distinct = np.zeros(len(places), bool)
+    distinct[order[first]] = True
+    own = np.flatnonzero(distinct)
+    _, gram, runs_ = np.unique(places[own, 4], return_inverse=True, return_counts=True)
+    shared = runs_[gram] > 1
+    alone = own[~shared]
+    run = np.repeat(alone, places[alone, 3])
+    nth = np.arange(len(run)) - np.repeat(np.cumsum(places[alone, 3]) - places[alone, 3], places[alone, 3])
+    words = np.ndarray((len(texts) - 7,), "<u8", np.ascontiguousarray(texts), 0, (1,))[begins[run] + nth]
+    _, at, times = np.unique(mix(words + mix(run.astype(np.uint64))), return_index=True, return_counts=True)
+    return np.union1d(own[shared], run[at[times > 1]]), np.flatnonzero(~distinct)
+
+
 def _shard(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
     """The starts to remove in a shard, by group."""
     fresh, copies, texts = [], [], []
     for places, text in zip(table["places"].to_pylist(), table["texts"].to_pylist()):
-        places = np.frombuffer(places, np.int64).reshape(-1, 4)
+        places = np.frombuffer(places, np.int64).reshape(-1, 5)
         fresh.append(places[places[:, 3] > 0])
-        copies.append(places[places[:, 3] < 0])
+        copies.append(places[places[:, 3] < 0, :4] * np.array([1, 1, 1, -1]))
         texts.append(np.frombuffer(text, np.uint8))
-    found = np.concatenate(copies) * np.array([1, 1, 1, -1])
-    if sum(map(len, texts)):
-        found = np.concatenate([found, covered(np.concatenate(fresh), np.concatenate(texts))])
+    found, places, text = np.concatenate(copies), np.concatenate(fresh), np.concatenate(texts)
+    if len(places):
+        open_, whole = _undecided(places, text)
+        found = np.concatenate([found, places[whole, :4]])
+        if len(open_):
+            size = places[:, 3] + LENGTH - 1
+            found = np.concatenate([found, covered(places[open_, :4], slices(text, (np.cumsum(size) - size)[open_], size[open_]))])
     out = [(group, found[rows, 1:].tobytes()) for group, rows in _by_bucket(found[:, 0])]
     return pa.table([pa.array([r[0] for r in out], pa.int64()), pa.array([r[1] for r in out], pa.binary())], ["part", "gone"])
 
@@ -252,7 +279,7 @@ def drop_repeated(docs: DataFrame, crowd: int = CROWD, group: int = GROUP) -> Da
     texts = texts.select(F.pmod(F.xxhash64("doc_id"), F.lit(shards)).alias("part"), "doc_id", "text")
     grams = texts.groupBy("part").applyInArrow(_grams(shards), "shard long, part long, grams binary")
     known = cut(grams.groupBy("shard").applyInArrow(_repeated(crowd), "part long, grams binary"))
-    runs_ = texts.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(_candidates(shards), "shard long, places binary, texts binary")
+    runs_ = texts.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(_candidates(4 * shards), "shard long, places binary, texts binary")
     gone = cut(runs_.groupBy("shard").applyInArrow(_shard, "part long, gone binary"))
     return texts.groupBy("part").cogroup(gone.groupBy("part")).applyInArrow(
         _without, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
