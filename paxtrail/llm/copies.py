@@ -7,9 +7,9 @@ nodes keep the row that stays. When a trie outgrows ``HELD`` bytes, its
 largest subtree moves to a file in the task's own temporary folder and is
 finished after the rest.
 
-Of equal texts the row with the most code points stays, then the smallest id.
-NULL counts as empty, and all empty texts are copies of each other. Repeated
-ids each count as a row.
+Of equal texts the row with the most code points stays, then the smallest id,
+then one without an id. NULL counts as empty, and all empty texts are copies of
+each other. Repeated ids each count as a row, and stay or go together.
 """
 
 from __future__ import annotations
@@ -133,7 +133,8 @@ class Trie:
 
 def _better(a: tuple, b: tuple) -> tuple:
     """Values are (-code points, id, rows)."""
-    return (*min(a[:2], b[:2]), a[2] + b[2])
+    best = min(a, b, key=lambda v: (v[0], v[1] is None, v[1]))
+    return (*best[:2], a[2] + b[2])
 
 
 def _rows(trie: Trie):
@@ -188,4 +189,4 @@ def find_copies(docs: DataFrame) -> DataFrame:
     """Add text_sha256, keep_id, group_size and kept to every row of ``docs``."""
     bare = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", "")
     rows = docs.drop("keep_id", "group_size", "kept").withColumn("text_sha256", F.sha2(bare, 256))
-    return rows.join(owners(docs), "text_sha256").withColumn("kept", F.col("doc_id") == F.col("keep_id"))
+    return rows.join(owners(docs), "text_sha256").withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))

@@ -70,7 +70,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float =
     earlier = Window.partitionBy(*_SOURCE).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
     starts = (bins.withColumn("_start", F.coalesce(F.sum("_sum").over(earlier), F.lit(0))).drop("_sum")
               .join(planned, _SOURCE))
-    inside = Window.partitionBy(*_SOURCE, "_bin").orderBy("_order", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(*_SOURCE, "_bin").orderBy("_order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     passes = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     left = F.round("target").cast("long") - passes * F.col("source_size") - F.col("_start") - F.coalesce(F.sum("size").over(inside), F.lit(0))
     return (rows.join(starts, [*_SOURCE, "_bin"])

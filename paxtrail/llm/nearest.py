@@ -8,8 +8,8 @@ in the order of the bound that follows for q.x, and stops for a query when no
 bound reaches its k-th best score. Nothing is approximate.
 
 Queries are broadcast in blocks of about ``BLOCK`` vectors; all other vectors
-stay where they are read. Vectors that are NULL or have a NULL, NaN or
-infinite component take no part, shorter vectors count as padded with zeros,
+stay where they are read. Vectors without an id, that are NULL or that have a NULL,
+NaN or infinite component take no part, shorter vectors count as padded with zeros,
 and rows with the query's own id are no candidates of it. Fewer than ``k`` candidates
 give fewer rows; equal scores go by the smaller id.
 """
@@ -95,7 +95,7 @@ class Best:
 def highest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     """For each query, its ``k`` best other vectors: query_id, rank, vec_id, score."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    usable = vectors.where(F.col("embedding").isNotNull() & finite).select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    usable = vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & finite).select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     asked = usable.where(is_query)
     sizes = usable.agg(F.coalesce(F.max(F.size("embedding")), F.lit(0)), F.count(F.when(is_query, 1))).first()
     width, blocks = sizes[0], max(1, -(-sizes[1] // BLOCK))

@@ -12,8 +12,8 @@ share a gram but differ by induction, finds common prefixes of neighbours, and k
 each string. A gram that very many groups hold is split: its strings travel one by one,
 by their own hash.
 
-NULL and empty texts have no bytes. Of rows with the same id, any may count as
-the first. An empty table stays empty.
+NULL and empty texts have no bytes. Rows with the same id count in the order of
+their texts, rows without an id after all others. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ LENGTH, GRAM = 100, 32
 SPAN = LENGTH - GRAM + 1
 #: Bytes of text in a group of documents, on average; groups that may share a gram before it is split.
 GROUP, CROWD = 12 << 20, 64
+#: Stands for a missing id.
+LAST = (1 << 63) - 1
 #: Texts are hashed in parts of so many bytes.
 PART = 1 << 20
 
@@ -140,7 +142,7 @@ def _candidates(shards: int):
         repeated = np.unique(np.frombuffer(b"".join(known["grams"].to_pylist()), np.uint64))
         if not docs.num_rows or not len(repeated):
             return pa.table([pa.array([], t) for t in kinds], names)
-        docs = docs.sort_by("doc_id")
+        docs = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         data, starts = joined(docs["text"])
         gram, first, size = runs(data, starts)
         at = np.minimum(np.searchsorted(repeated >> np.uint64(1), gram >> np.uint64(1)), len(repeated) - 1)
@@ -158,7 +160,7 @@ def _candidates(shards: int):
         ids = np.asarray(docs["doc_id"])[text]
         route = np.where(one, content, gram >> np.uint64(1))
         route = np.where(new, mix(route) % np.uint64(shards), np.uint64(key[0].as_py() % shards)).astype(np.int64)
-        places = np.stack([np.full(len(ids), key[0].as_py()), ids, first - starts[text], np.where(new, size, -size), np.where(one, content, gram).view(np.int64)], 1)
+        places = np.stack([np.full(len(ids), key[0].as_py()), ids, first, np.where(new, size, -size), np.where(one, content, gram).view(np.int64)], 1)
         out = []
         for shard, rows in _by_bucket(route):
             fresh = rows[new[rows]]
@@ -170,8 +172,9 @@ def _candidates(shards: int):
 def covered(places: np.ndarray, texts: np.ndarray) -> np.ndarray:
     """Which starts of the runs of a shard hold a string that starts earlier.
 
-    ``places`` has group, document, start and number of starts; ``texts`` is their texts in
-    the same order. Returns group, document, first start and number of starts.
+    ``places`` has group, document, start within the group's texts and number of starts;
+    ``texts`` is their texts in the same order. Returns group, document, first start and
+    number of starts.
     """
     size = places[:, 3] + LENGTH - 1
     begins = np.cumsum(size) - size
@@ -249,12 +252,12 @@ def _shard(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
 def _without(key: tuple[pa.Scalar, ...], docs: pa.Table, gone: pa.Table) -> pa.Table:
     """The texts of a group without the strings that start at the places in ``gone``."""
     spans = _unpacked(gone["gone"], 3)
-    docs = docs.sort_by("doc_id")
+    docs = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
     data, starts = joined(docs["text"])
     ids = np.asarray(docs["doc_id"])
     change = np.zeros(len(data) + 1, np.int32)
     if len(spans):
-        first = starts[np.searchsorted(ids, spans[:, 0])] + spans[:, 1]
+        first = spans[:, 1]
         np.add.at(change, first, 1)
         np.add.at(change, first + spans[:, 2] + LENGTH - 1, -1)
     removed = np.cumsum(change[:-1]) > 0
@@ -273,7 +276,7 @@ def _without(key: tuple[pa.Scalar, ...], docs: pa.Table, gone: pa.Table) -> pa.T
 
 def drop_repeated(docs: DataFrame, crowd: int = CROWD, group: int = GROUP) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans and ``kept``, the bytes that stay."""
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     total = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     shards = 1 + total // group
     texts = texts.select(F.pmod(F.xxhash64("doc_id"), F.lit(shards)).alias("part"), "doc_id", "text")
@@ -282,4 +285,4 @@ def drop_repeated(docs: DataFrame, crowd: int = CROWD, group: int = GROUP) -> Da
     runs_ = texts.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(_candidates(4 * shards), "shard long, places binary, texts binary")
     gone = cut(runs_.groupBy("shard").applyInArrow(_shard, "part long, gone binary"))
     return texts.groupBy("part").cogroup(gone.groupBy("part")).applyInArrow(
-        _without, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+        _without, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary").withColumn("doc_id", F.nullif("doc_id", F.lit(LAST)))

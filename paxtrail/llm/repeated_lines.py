@@ -12,7 +12,8 @@ count. The filters have a fixed size of ``BITS`` bits at most: more distinct lin
 mean more needless suspects, never a wrong result.
 
 NULL and empty texts are one empty line. A line repeated within a document
-counts once. An empty table stays empty.
+counts once, also if rows share its id. Rows without an id lose no line and count
+for none. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -97,7 +98,7 @@ def seen_twice(docs: DataFrame, least: int) -> np.ndarray:
 
 
 def repeated(docs: DataFrame, least: int = 20, documents: int = 3) -> DataFrame:
-    """For each document that loses lines: doc_id and ``lines``, their places from 0."""
+    """For each text that loses lines: doc_id, a hash of the text and ``lines``, their places from 0."""
     suspect = docs.sparkSession.sparkContext.broadcast(seen_twice(docs, least))
     kind = dict(docs.dtypes)["doc_id"]
 
@@ -105,22 +106,23 @@ def repeated(docs: DataFrame, least: int = 20, documents: int = 3) -> DataFrame:
         bits = suspect.value
         for batch in batches:
             out = []
-            for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+            for doc, text_hash, text in zip(batch.column("doc_id").to_pylist(), batch.column("text_hash").to_pylist(), batch.column("text")):
                 lines: dict[bytes, list[int]] = {}
                 for i, key in enumerate(keys(text.as_py(), least)):
                     if key:
                         lines.setdefault(key, []).append(i)
                 if lines:
                     hit = _marked(bits, _places(list(lines)))
-                    out += [(xxhash.xxh3_128_digest(key), doc, places) for (key, places), h in zip(lines.items(), hit) if h]
+                    out += [(xxhash.xxh3_128_digest(key), doc, text_hash, places) for (key, places), h in zip(lines.items(), hit) if h]
             if out:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.binary(), None, pa.list_(pa.int32())))], ["key", "doc_id", "places"])
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.binary(), None, pa.int64(), pa.list_(pa.int32())))], ["key", "doc_id", "text_hash", "places"])
 
-    found = cut(docs.select("doc_id", F.col("text").cast("string")).mapInArrow(suspects, f"key binary, doc_id {kind}, places array<int>"))
+    found = cut(docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("string"))
+                .mapInArrow(suspects, f"key binary, doc_id {kind}, text_hash long, places array<int>"))
     many = cut(found.groupBy("key").agg(F.count_distinct("doc_id").alias("n"), F.max("doc_id").alias("stays"))
                .where(F.col("n") >= documents).select("key", "stays"))
     return (found.join(many, "key").where(F.col("doc_id") < F.col("stays"))
-            .groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("lines")))
+            .distinct().groupBy("doc_id", "text_hash").agg(F.flatten(F.collect_list("places")).alias("lines")))
 
 
 def drop_repeated(docs: DataFrame, least: int = 20, documents: int = 3) -> DataFrame:
@@ -137,8 +139,9 @@ def drop_repeated(docs: DataFrame, least: int = 20, documents: int = 3) -> DataF
         return pa.array(out, pa.string())
 
     lines = F.length(F.regexp_replace(F.coalesce("text", F.lit("")), r"[^\n]++", "")) + 1
-    return (docs.withColumn("n_lines", lines.cast("long"))
-            .join(repeated(docs, least, documents).withColumnRenamed("lines", "_lines"), "doc_id", "left")
+    gone = repeated(docs, least, documents).select("doc_id", F.col("text_hash").alias("_hash"), F.col("lines").alias("_lines"))
+    return (docs.withColumn("n_lines", lines.cast("long")).withColumn("_hash", F.xxhash64("text"))
+            .join(gone, ["doc_id", "_hash"], "left")
             .withColumn("n_dropped", F.coalesce(F.size("_lines"), F.lit(0)).cast("long"))
             .withColumn("kept_text", without("text", "_lines"))
-            .drop("_lines"))
+            .drop("_lines", "_hash"))

@@ -10,7 +10,8 @@ document's place in the whole.
 
 A task that runs twice writes a second pair of files, and only the pair of the
 attempt that Spark committed is in the manifest. NULL and empty texts hold just
-the end id. An empty table gives an empty manifest.
+the end id. Rows without an id come last; the index holds the largest integer for
+them. Repeated ids are documents of their own. An empty table gives an empty manifest.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ from paxtrail.sources.tables import new_scratch_path
 
 #: Bytes of tokens that a reader turns into rows at a time.
 READ_AT_ONCE = 8 << 20
+#: Stands for a missing id.
+LAST = (1 << 63) - 1
 
 
 def _store(folder: str) -> tuple[fs.FileSystem, str]:
@@ -66,7 +69,7 @@ def write(docs: DataFrame, vocabulary: str, end_id: int, folder: str | None = No
         if n_docs:
             yield pa.RecordBatch.from_pydict({"first": [first], "name": [name], "width": [by.width.itemsize], "n_docs": [n_docs], "n_tokens": [n_tokens]})
 
-    ordered = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    ordered = (docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc_id"), F.col("text").cast("string"))
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
     shards = cut(ordered.mapInArrow(shard, "first long, name string, width long, n_docs long, n_tokens long"))
     before = Window.orderBy("first", "name").rowsBetween(Window.unboundedPreceding, -1)  # one row a shard
@@ -103,4 +106,5 @@ def read(manifest: DataFrame) -> DataFrame:
                         ], ["doc_id", "start", "n_tokens", "ids"])
                         k = last
 
-    return manifest.repartition("name").mapInArrow(documents, "doc_id long, start long, n_tokens long, ids binary")
+    rows = manifest.repartition("name").mapInArrow(documents, "doc_id long, start long, n_tokens long, ids binary")
+    return rows.withColumn("doc_id", F.nullif("doc_id", F.lit(LAST)))
