@@ -12,6 +12,7 @@ from paxtrail.functions.columns import (
     gender_label,
     ingest_prefilter,
     journey_key,
+    key_group,
     valid_document,
 )
 
@@ -27,5 +28,6 @@ __all__ = [
     "gender_label",
     "ingest_prefilter",
     "journey_key",
+    "key_group",
     "valid_document",
 ]

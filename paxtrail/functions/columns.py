@@ -42,7 +42,22 @@ def alert_key(doc: str | Column, flight_ref: str | Column) -> Column:
 
 def flight_date(raw: str | Column) -> Column:
     """Parse a ddMMMyy flight date; NULL for anything that is not a real date."""
-    return F.try_to_date(_c(raw), FLIGHT_DATE_FORMAT)
+    r = _c(raw)
+    return F.when(r.rlike("^[0-9]{1,2}[A-Za-z]{3}[0-9]{2}$"), F.try_to_date(r, FLIGHT_DATE_FORMAT))
+
+
+def key_group(key: str | Column, day: str | Column) -> Column:
+    """The group of tables by journey key that a row belongs to.
+
+    It comes from the key alone, so equal keys always share it, whatever flight
+    numbers and dates they were put together from: the last six characters if
+    they can end a date (``5JAN24``), else ``other``. Rows without a key are
+    grouped by their flight ``day``.
+    """
+    k = _c(key)
+    end = F.right(k, F.lit(6))
+    of_day = F.upper(F.right(F.date_format(_c(day), "ddMMMyy"), F.lit(6)))
+    return F.coalesce(F.when(end.rlike("^[0-9][A-Z]{3}[0-9]{2}$"), end).when(k.isNull(), of_day), F.lit("other"))
 
 
 def audit_time(raw: str | Column) -> Column:

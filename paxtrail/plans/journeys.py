@@ -8,10 +8,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from paxtrail.functions import CATEGORY_FLAGS, valid_document
-from paxtrail.operators.aggregates import on_flight_day, on_flight_days
+from paxtrail.functions import CATEGORY_FLAGS, journey_key, key_group, flight_date, valid_document
 from paxtrail.operators import stitch as stitching
 from paxtrail.operators.enrich import (category_flags, decode_booking_labels, decode_facilities,
                                        enrich_journeys, enrich_route, flag_categories)
@@ -40,10 +39,10 @@ JOURNEY_TABLE_COLUMNS = [
     "ingested_at", *FLAGS, "computed_at",
 ]
 
-# The journeys table is partitioned by flight date: a journey key carries its
-# raw flight date, so every key lives in exactly one partition and merges
+# The journeys table is partitioned by the end of the journey key, which is that of
+# its raw flight date: every key lives in exactly one partition and merges
 # rewrite only the partitions of the keys they touch.
-PARTITION_COLUMN = "flight_date"
+PARTITION_COLUMN = "key_group"
 
 BUILD_COLUMNS = ["id", "journey_key", "anchor", "booking_id", "checkin_id", "screening_id",
                  "boarding_id", "doc_no", "flight_no", "flight_date", "passenger_name", "seat",
@@ -51,9 +50,8 @@ BUILD_COLUMNS = ["id", "journey_key", "anchor", "booking_id", "checkin_id", "scr
 
 
 def load_stages(spark: SparkSession, root: str, cutoff: dt.datetime | None = None,
-                valid_only: bool = True, day: dt.date | None = None,
-                days: list | None = None) -> dict[str, DataFrame]:
-    """Normalized stage feeds, optionally cut by ingest time, document and flight day.
+                valid_only: bool = True, groups: list[str] | None = None) -> dict[str, DataFrame]:
+    """Normalized stage feeds, optionally cut by ingest time, document and key group.
 
     Filters are applied to the raw columns before normalizing so that they
     reach the Parquet scan.
@@ -66,10 +64,9 @@ def load_stages(spark: SparkSession, root: str, cutoff: dt.datetime | None = Non
             raw = ingest_window(raw, end=cutoff)
         if valid_only:
             raw = raw.where(valid_document(DOCUMENT_COLUMN[feed]))
-        if day is not None:
-            raw = raw.where(on_flight_day("flightDate", day))
-        if days is not None:
-            raw = raw.where(on_flight_days("flightDate", days))
+        if groups is not None:
+            key = journey_key(DOCUMENT_COLUMN[feed], "flightNo", "flightDate")
+            raw = raw.where(key_group(key, flight_date("flightDate")).isin(groups))
         out[stage] = NORMALIZERS[feed](raw)
     return out
 
@@ -108,7 +105,7 @@ def build_journeys(spark: SparkSession, root: str, cutoff: dt.datetime = params.
     rows = journey_rows(load_stages(spark, root, cutoff), load_alerts(spark, root),
                         read_feed(spark, root, "dict_items"), read_feed(spark, root, "facilities"),
                         run_time)
-    write_partitions(rows, target, PARTITION_COLUMN, replace_all=True)
+    write_journeys(rows, target, replace_all=True)
     log.advance(params.JOURNEYS_PIPELINE, cutoff)
     return read_journeys(spark, target).select(*BUILD_COLUMNS)
 
@@ -135,7 +132,7 @@ def refresh_journeys(spark: SparkSession, root: str, journeys: str, log: Checkpo
         raw = ingest_window(raw, start=since) if since is not None else raw.where(
             F.col("xtLrsj").isNotNull())
         new = NORMALIZERS[feed](raw.where(valid_document(DOCUMENT_COLUMN[feed])))
-        part = new.select("journey_key", "flight_date",
+        part = new.select("journey_key", key_group("journey_key", "flight_date").alias(PARTITION_COLUMN),
                           F.when(F.col("journey_key").isNull(), F.col("id")).alias("lone_id"),
                           F.lit(s).alias("stage"))
         touched = part if touched is None else touched.unionByName(part)
@@ -143,10 +140,10 @@ def refresh_journeys(spark: SparkSession, root: str, journeys: str, log: Checkpo
     touched_keys = touched.where(F.col("journey_key").isNotNull()).select("journey_key").distinct()
     touched_lone = touched.where(F.col("journey_key").isNull()).select(
         F.col("lone_id").alias("id"), "stage").distinct()
-    # every record of a key flies on the key's day: the history read is cut to
-    # the touched days (a calendar-bounded list) before the key semi-join
-    days = [r[0] for r in touched.select("flight_date").distinct().collect()]
-    history = load_stages(spark, root, days=days)
+    # every record of a key is in the key's group: the history read is cut to
+    # the touched groups (a calendar-bounded list) before the key semi-join
+    groups = [r[0] for r in touched.select(PARTITION_COLUMN).distinct().collect()]
+    history = load_stages(spark, root, groups=groups)
     scoped = {}
     for s, df in history.items():
         keyed = df.join(touched_keys, "journey_key", "left_semi")
@@ -155,10 +152,7 @@ def refresh_journeys(spark: SparkSession, root: str, journeys: str, log: Checkpo
         scoped[s] = keyed.unionByName(lone)
     fresh = journey_rows(scoped, None, read_feed(spark, root, "dict_items"),
                          read_feed(spark, root, "facilities"), run_time).persist()
-    # the flight days of the touched keys: bounded by the calendar, not the data
-    days = [r[0] for r in fresh.select(PARTITION_COLUMN).distinct().collect()]
-    stored = read_journeys(spark, journeys, days)
-    write_partitions(merge_journeys(stored, fresh), journeys, PARTITION_COLUMN)
+    write_journeys(merge_journeys(read_journeys(spark, journeys, groups), fresh), journeys)
     fresh.unpersist()
     touched.unpersist()
     log.advance(params.JOURNEYS_PIPELINE, run_start)
@@ -197,18 +191,18 @@ def reflag_partitions(spark: SparkSession, journeys: str, alerts: DataFrame,
                       schema: StructType | None = None) -> None:
     """Patch flags from normalized ``alerts`` onto the journeys table at ``journeys``.
 
-    Only the flight-day partitions holding a journey that some live category
-    alert matches are rewritten; finding them reads just the key and day
+    Only the partitions holding a journey that some live category
+    alert matches are rewritten; finding them reads just the key and group
     columns of the table.
     """
-    schema = schema or journeys_schema(spark)
+    schema = schema or _with_group(journeys_schema(spark))
     flagged_keys = category_flags(active_rows(alerts, "deleted")).select(
         F.col("__flag_key").alias("journey_key"))
     stored = read_partitioned(spark, journeys, PARTITION_COLUMN, schema)
-    days = [r[0] for r in stored.join(flagged_keys, "journey_key", "left_semi")
+    groups = [r[0] for r in stored.join(flagged_keys, "journey_key", "left_semi")
             .select(PARTITION_COLUMN).distinct().collect()]
-    if days:
-        touched = read_partitioned(spark, journeys, PARTITION_COLUMN, schema, days)
+    if groups:
+        touched = read_partitioned(spark, journeys, PARTITION_COLUMN, schema, groups)
         write_partitions(reflag(touched, alerts), journeys, PARTITION_COLUMN)
 
 
@@ -227,20 +221,37 @@ def journeys_schema(spark: SparkSession) -> StructType:
                         dt.datetime(2000, 1, 1)).schema
 
 
-def read_journeys(spark: SparkSession, journeys: str, days: list | None = None) -> DataFrame:
-    """The published journeys, or only those of some flight days."""
-    return read_partitioned(spark, journeys, PARTITION_COLUMN, journeys_schema(spark), days)
+def _with_group(schema: StructType) -> StructType:
+    return StructType([*schema.fields, StructField(PARTITION_COLUMN, StringType())])
+
+
+def read_journeys(spark: SparkSession, journeys: str, groups: list[str] | None = None,
+                  schema: StructType | None = None) -> DataFrame:
+    """The published journeys, or only those of some key groups."""
+    schema = _with_group(schema or journeys_schema(spark))
+    return read_partitioned(spark, journeys, PARTITION_COLUMN, schema, groups).drop(PARTITION_COLUMN)
+
+
+def write_journeys(rows: DataFrame, journeys: str, replace_all: bool = False) -> None:
+    """Replace the key groups that ``rows`` has, or the whole table."""
+    write_partitions(rows.withColumn(PARTITION_COLUMN, key_group("journey_key", "flight_date")), journeys,
+                     PARTITION_COLUMN, replace_all)
+
+
+def day_group(day: dt.date) -> str:
+    """The group of all keys that can end in a spelling of ``day``."""
+    return f"{day.day % 10}{'JAN FEB MAR APR MAY JUN JUL AUG SEP OCT NOV DEC'.split()[day.month - 1]}{day:%y}"
 
 
 def alerted_journeys_day(spark: SparkSession, root: str, day: dt.date = params.REPORT_DAY,
                          run_time: dt.datetime = params.RUN_TIME) -> DataFrame:
     """Journeys flying on ``day`` that match at least one live category alert.
 
-    A journey's records all share its key and so its raw flight date, so the
-    stage feeds are cut to the day before stitching; the rest of the year is
+    A journey's records all share its key and so the key's group, so the stage
+    feeds are cut to the day's group before stitching; the rest of the year is
     never shuffled.
     """
-    stages = load_stages(spark, root, day=day)
+    stages = load_stages(spark, root, groups=[day_group(day)])
     j = journey_columns(stitch_latest_records(stages))
     j = flag_categories(j, load_alerts(spark, root))
     any_flag = F.coalesce(*[F.col(f) for f in FLAGS]).isNotNull()

@@ -78,17 +78,18 @@ def mirror_table(spark: SparkSession, root: str, feed: str, mirrors: Mapping[str
 
 
 def publish_patch(spark: SparkSession, root: str, feed: str, patch: DataFrame,
-                  mirrors: dict[str, str]) -> None:
+                  mirrors: dict[str, str], null_overwrites: bool = False) -> None:
     """Upsert ``patch`` onto the mirror of ``feed`` by id.
 
     A mirror that is not given yet is built from its feed with the patch
     applied in the same write, so the table is written once, not twice.
     """
     if feed in mirrors:
-        upsert_by_id(spark, mirrors[feed], patch)
+        upsert_by_id(spark, mirrors[feed], patch, null_overwrites=null_overwrites)
     else:
         mirrors[feed] = new_scratch_path(spark, f"mirror_{feed}")
-        write_table(upsert_rows(mirror_rows(feed, read_feed(spark, root, feed)), patch), mirrors[feed])
+        rows = mirror_rows(feed, read_feed(spark, root, feed))
+        write_table(upsert_rows(rows, patch, null_overwrites=null_overwrites), mirrors[feed])
 
 
 def mirror_full(spark: SparkSession, root: str, mirrors: Mapping[str, str] | None = None) -> DataFrame:
@@ -331,7 +332,8 @@ def inherit_routes_from_journeys(spark: SparkSession, root: str,
     patches = with_route(chosen, airports, "origin_code", "dest_code").cache()
     paths = dict(mirrors or {})
     for feed in ("screenings", "boardings"):
-        publish_patch(spark, root, feed, patches.where(F.col("feed") == feed).drop("feed"), paths)
+        publish_patch(spark, root, feed, patches.where(F.col("feed") == feed).drop("feed"), paths,
+                      null_overwrites=True)  # a label that no longer resolves goes
     return patches.select("feed", "id", "origin_code", "dest_code", *ROUTE_COLUMNS)
 
 

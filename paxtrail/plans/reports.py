@@ -2,9 +2,9 @@
 monthly departures, their all-period backfills, the stage funnel and the
 checked-in-but-not-boarded list.
 
-Daily and monthly reports are published to period-partitioned tables with
-dynamic partition overwrite, so rerunning a period replaces it instead of
-appending a duplicate.
+Daily and monthly reports are published to period-partitioned tables. A run
+replaces the period it was asked for, also with nothing, so a rerun neither
+appends a duplicate nor keeps rows of a day that has become empty.
 """
 
 from __future__ import annotations
@@ -14,24 +14,26 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paxtrail.functions import audit_time, flight_date, journey_key
+from paxtrail.functions import audit_time, flight_date, journey_key, key_group
 from paxtrail.operators import aggregates as agg
 from paxtrail.operators.aggregates import on_flight_day
 from paxtrail.operators.lookups import airport_lookup, sized_broadcast
 from paxtrail.plans import params
+from paxtrail.plans.journeys import day_group
 from paxtrail.sources.feeds import read_feed
 from paxtrail.sources.schemas import DOCUMENT_COLUMN, PASSENGER_FEEDS, STAGE_FEEDS, VOLUME_FEEDS
-from paxtrail.sources.tables import append_period, new_scratch_path
+from paxtrail.sources.tables import new_scratch_path, partition_dir_name
 
 
-def _publish(df: DataFrame, target: str | None, name: str, period_col: str) -> DataFrame:
-    """Replace the report's periods present in ``df`` and read those rows back."""
+def _publish(df: DataFrame, target: str | None, name: str, period_col: str,
+             period: dt.date | str) -> DataFrame:
+    """Replace the rows of ``period`` in the report's table and read them back."""
     spark = df.sparkSession
-    target = target or new_scratch_path(spark, name)
-    append_period(df, target, period_col)
-    periods = df.select(period_col).distinct()
-    return (spark.read.schema(df.schema).parquet(target).join(periods, period_col, "left_semi")
-            .select(*df.columns))
+    folder = f"{target or new_scratch_path(spark, name)}/{partition_dir_name(period_col, period)}"
+    rows = df.drop(period_col)
+    rows.write.mode("overwrite").parquet(folder)
+    return (spark.read.schema(rows.schema).parquet(folder)
+            .withColumn(period_col, F.lit(period).cast(df.schema[period_col].dataType)).select(*df.columns))
 
 
 def daily_flights(spark: SparkSession, root: str, day: dt.date = params.REPORT_DAY,
@@ -40,14 +42,14 @@ def daily_flights(spark: SparkSession, root: str, day: dt.date = params.REPORT_D
     airports = sized_broadcast(airport_lookup(read_feed(spark, root, "dict_items"),
                                               read_feed(spark, root, "facilities")))
     rows = agg.daily_flights(read_feed(spark, root, "bookings"), airports, day, run_time)
-    return _publish(rows, target, "daily_flights", "flight_date")
+    return _publish(rows, target, "daily_flights", "flight_date", day)
 
 
 def daily_passengers(spark: SparkSession, root: str, day: dt.date = params.REPORT_DAY,
                      run_time: dt.datetime = params.RUN_TIME, target: str | None = None) -> DataFrame:
     """Distinct passengers booked for ``day``; replaces that day's row."""
     rows = agg.daily_passengers(read_feed(spark, root, "bookings"), day, run_time)
-    return _publish(rows, target, "daily_passengers", "flight_date")
+    return _publish(rows, target, "daily_passengers", "flight_date", day)
 
 
 def daily_destinations(spark: SparkSession, root: str, day: dt.date = params.REPORT_DAY,
@@ -55,21 +57,25 @@ def daily_destinations(spark: SparkSession, root: str, day: dt.date = params.REP
     """Booking rows per destination province for ``day``; replaces that day's rows."""
     rows = agg.daily_destinations(read_feed(spark, root, "bookings"),
                                   read_feed(spark, root, "facilities"), day, run_time)
-    return _publish(rows, target, "daily_destinations", "flight_date")
+    return _publish(rows, target, "daily_destinations", "flight_date", day)
 
 
 def daily_feed_volume(spark: SparkSession, root: str, day: dt.date = params.REPORT_DAY,
                       run_time: dt.datetime = params.RUN_TIME, target: str | None = None) -> DataFrame:
     """Raw rows ingested on ``day`` in each of the seven feeds; replaces that day."""
     feeds = {f: read_feed(spark, root, f) for f in VOLUME_FEEDS}
-    return _publish(agg.daily_feed_volume(feeds, day, run_time), target, "daily_feed_volume", "period")
+    return _publish(agg.daily_feed_volume(feeds, day, run_time), target, "daily_feed_volume", "period", day)
 
 
-def monthly_departures(spark: SparkSession, root: str, month: str = params.REPORT_MONTH,
+def monthly_departures(spark: SparkSession, root: str, month: str | None = params.REPORT_MONTH,
                        run_time: dt.datetime = params.RUN_TIME, target: str | None = None) -> DataFrame:
-    """Boarding rows flying in ``month`` (yyyyMM); replaces the month's row."""
+    """Boarding rows flying in ``month`` (yyyyMM); replaces the month's row.
+
+    None means the month containing yesterday.
+    """
+    month = month or f"{dt.date.today() - dt.timedelta(days=1):%Y%m}"
     rows = agg.monthly_departures(read_feed(spark, root, "boardings"), month, run_time)
-    return _publish(rows, target, "monthly_departures", "id")
+    return _publish(rows, target, "monthly_departures", "id", month)
 
 
 def daily_passengers_all_days(spark: SparkSession, root: str) -> DataFrame:
@@ -133,16 +139,17 @@ def checked_in_not_boarded(spark: SparkSession, root: str,
                            day: dt.date = params.REPORT_DAY) -> DataFrame:
     """Journeys checked in for ``day`` with no boarding record.
 
-    Equal keys share their raw flight date, so the boardings side is cut to
-    the same day before the anti-join.
+    Equal keys share their group, so the boardings side is cut to the day's
+    group before the anti-join.
     """
     def keyed(feed: str) -> DataFrame:
-        return (read_feed(spark, root, feed).where(on_flight_day("flightDate", day))
-                .select(journey_key("cNumber", "flightNo", "flightDate").alias("journey_key"),
+        return (read_feed(spark, root, feed)
+                .select("flightDate", journey_key("cNumber", "flightNo", "flightDate").alias("journey_key"),
                         "rowkey", audit_time("xtLrsj").alias("ingested_at"))
                 .where(F.col("journey_key").isNotNull()))
-    checkins = keyed("checkins")
-    boarded = keyed("boardings").select("journey_key").distinct()
+    checkins = keyed("checkins").where(on_flight_day("flightDate", day))
+    boarded = (keyed("boardings").where(key_group("journey_key", flight_date("flightDate")) == day_group(day))
+               .select("journey_key").distinct())
     open_ = checkins.join(boarded, "journey_key", "left_anti")
     return open_.groupBy("journey_key").agg(
         F.max(F.struct("ingested_at", "rowkey")).getField("rowkey").alias("checkin_id"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paxtrail.sources.schemas import feed_schema
-from paxtrail.sources.tables import current_version_path
+from paxtrail.sources.tables import current_version_path, partition_column, read_partitioned
 
 
 def feed_path(root: str, name: str) -> str:
@@ -42,12 +42,16 @@ def scan_published(spark: SparkSession, path: str, schema: StructType,
                    where: str | None = None, columns: Sequence[str] | None = None) -> DataFrame:
     """Read a published Parquet table back with a declared schema, filter and projection.
 
-    A versioned table is read at its newest committed version. A table that was never written reads as empty with the declared columns, so
-    a first run of an incremental job needs no special case.
+    Of a versioned table, also one with versions for each partition, only the
+    current rows are read. A table that was never written reads as empty with
+    the declared columns, so a first run of an incremental job needs no special
+    case.
     """
     version = current_version_path(spark, path)
     if version is not None:
         df = spark.read.schema(schema).parquet(version)
+    elif (col := partition_column(spark, path)) is not None:
+        df = read_partitioned(spark, path, col, schema)
     elif path_exists(spark, path):
         df = spark.read.schema(schema).parquet(path)
     else:

@@ -297,7 +297,8 @@ def append_to_catalog(rows: DataFrame, table: str, path: str | None = None) -> N
     """Append rows to a named catalog table, creating it (optionally at ``path``)."""
     spark = rows.sparkSession
     if spark.catalog.tableExists(table):
-        rows.write.mode("append").insertInto(table)
+        stored = spark.table(table).columns  # insertInto goes by position
+        rows.select(*stored).write.mode("append").insertInto(table)
     else:
         w = rows.write.mode("append").format("parquet")
         if path is not None:
@@ -315,7 +316,7 @@ def export_jdbc(rows: DataFrame, url: str, table: str, properties: dict[str, str
 # --------------------------------------------------------------------------
 #
 # A table keyed so that every key lives in exactly one partition (journeys by
-# flight date) can be merged partition by partition. Each partition folder
+# the end of their key) can be merged partition by partition. Each partition folder
 # ``<col>=<value>`` holds committed versions ``v=<n>``; a version counts once
 # its ``_COMMITTED`` marker exists, and readers take each partition's newest
 # committed version. A merge rewrites only the partitions it touches; a crash
@@ -355,6 +356,43 @@ def _committed(spark: SparkSession, path: str, col: str) -> dict[str, int]:
     return best
 
 
+def _current_leaves(spark: SparkSession, path: str, col: str, values: Sequence | None = None) -> list[str]:
+    """Folders with the current rows of all partitions, or of some."""
+    wanted = None if values is None else {partition_dir_name(col, v) for v in values}
+    current = _committed(spark, path, col)
+    empty = {(p, v) for p, v in _glob_names(spark, f"{path}/{col}=*/v=*/{_EMPTY}")}
+    return [f"{path}/{part}/v={n}" for part, n in sorted(current.items())
+            if (wanted is None or part in wanted) and (part, f"v={n}") not in empty]
+
+
+def partition_column(spark: SparkSession, path: str) -> str | None:
+    """The column that a partition-versioned table is split by; None for other tables."""
+    found = _glob_names(spark, f"{path}/*=*/v=*/{_COMMITTED}")
+    return found[0][0].partition("=")[0] if found else None
+
+
+def stored_schema(spark: SparkSession, path: str, col: str, schema: StructType,
+                  values: Sequence | None = None) -> StructType:
+    """``schema`` and the columns that later jobs added to the stored partitions."""
+    leaves = _current_leaves(spark, path, col, values)
+    if not leaves:
+        return schema
+    found = spark.read.option("mergeSchema", "true").parquet(*leaves).schema
+    known = {*schema.fieldNames(), "v"}
+    return StructType([*schema.fields, *[f for f in found.fields if f.name not in known]])
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a published table with all its columns, whatever its layout."""
+    if table_exists(spark, path):
+        return read_table(spark, path)
+    col = partition_column(spark, path)
+    if col is None:
+        return spark.read.parquet(path)
+    leaves = _current_leaves(spark, path, col)
+    return spark.read.option("basePath", path).option("mergeSchema", "true").parquet(*leaves).drop("v")
+
+
 def read_partitioned(spark: SparkSession, path: str, col: str, schema: StructType,
                      values: Sequence | None = None) -> DataFrame:
     """Current rows of a partition-versioned table, optionally of some partitions only.
@@ -363,11 +401,7 @@ def read_partitioned(spark: SparkSession, path: str, col: str, schema: StructTyp
     find every partition's newest committed version, whatever the count of
     partitions.
     """
-    wanted = None if values is None else {partition_dir_name(col, v) for v in values}
-    current = _committed(spark, path, col)
-    empty = {(p, v) for p, v in _glob_names(spark, f"{path}/{col}=*/v=*/{_EMPTY}")}
-    leaves = [f"{path}/{part}/v={n}" for part, n in sorted(current.items())
-              if (wanted is None or part in wanted) and (part, f"v={n}") not in empty]
+    leaves = _current_leaves(spark, path, col, values)
     if not leaves:
         return spark.createDataFrame([], schema)
     full = StructType(list(schema.fields) + [T.StructField("v", T.IntegerType())])
@@ -433,6 +467,7 @@ def upsert_partitions(spark: SparkSession, path: str, rows: DataFrame, key: Sequ
     values = [r[0] for r in rows.select(col).distinct().collect()]
     if not values:
         return []
-    stored = read_partitioned(spark, path, col, schema, values)
+    # columns that other jobs added, such as tags, stay
+    stored = read_partitioned(spark, path, col, stored_schema(spark, path, col, schema, values), values)
     return write_partitions(upsert_rows(stored, rows.select(*schema.fieldNames()), key), path, col,
                             order_col=key[0])
