@@ -8,13 +8,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paxtrail.llm import copies, mixture, near_copies, nearest, passages, personal_data, repeated_lines, token_files, tokens, toxicity
 
-#: Documents whose labels a fit never sees: every fifth by a checksum of the id.
-HELD_OUT = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+def held_out() -> Column:
+    """Documents whose labels a fit never sees: every fifth by a checksum of the id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -61,8 +63,8 @@ def find_copies(spark: SparkSession, root: str) -> DataFrame:
 def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Score every text; labels of held-out documents are not learned from."""
     docs = table(spark, root, "documents").select("doc_id", "text")
-    model = toxicity.fit(docs, table(spark, root, "labels").where(~HELD_OUT))
-    return (docs.select("doc_id", HELD_OUT.alias("held_out"), toxicity.score(F.col("text"), model).alias("score"))
+    model = toxicity.fit(docs, table(spark, root, "labels").where(~held_out()))
+    return (docs.select("doc_id", held_out().alias("held_out"), toxicity.score(F.col("text"), model).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
 
 
