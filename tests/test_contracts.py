@@ -13,6 +13,7 @@ from paxtrail.plans.checkpoints import CheckpointLog
 from paxtrail.sources.feeds import scan_published
 from paxtrail.sources.schemas import STAGE_FEEDS, VOLUME_FEEDS
 from paxtrail.sources.tables import append_to_catalog, new_scratch_path, read_published, upsert_partitions, write_partitions
+from paxtrail.streaming import jobs
 from tests.helpers import raw_rows, rows_of
 
 DOCUMENT = "N00000001"  # made up
@@ -98,3 +99,11 @@ def test_added_columns_survive_and_only_current_rows_are_read(spark):
     want = [("1", "z", "t"), ("2", "y", None), ("3", "w", None)]
     assert rows_of(read_published(spark, path).select("id", "a", "tags").collect()) == want
     assert rows_of(scan_published(spark, path, batch.schema).collect()) == [(i, a, "d") for i, a, _ in want]
+
+
+def test_the_stream_joins_equal_keys_across_flight_days(spark, root):
+    base = new_scratch_path(spark, "stream")
+    feeds = STAGE_FEEDS.values()
+    jobs.stream_journeys(spark, {f: f"{root}/{f}.parquet" for f in feeds}, {f: f"{base}/{f}" for f in feeds}, f"{base}/journeys", f"{base}/checkpoint")
+    got = read_published(spark, f"{base}/journeys").select("booking_id", "checkin_id", "boarding_id")
+    assert rows_of(got.collect()) == [("b", "c", "g")]
