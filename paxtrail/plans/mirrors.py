@@ -34,7 +34,8 @@ from paxtrail.sources.schemas import DOCUMENT_COLUMN, PASSENGER_FEEDS, STAGE_FEE
 from paxtrail.sources.tables import (
     new_scratch_path,
     overwrite_table,
-    read_table,
+    partition_column,
+    read_published,
     replace_by_id,
     upsert_by_id,
     upsert_rows,
@@ -42,6 +43,8 @@ from paxtrail.sources.tables import (
 )
 
 MIRROR_COLUMNS = ["id", "journey_key", "flight_date", "ingested_at", "division_code", "deleted"]
+#: Splits the mirrors that streams keep.
+MIRROR_DAY = "ingest_day"
 
 
 def mirror_rows(feed: str, raw: DataFrame) -> DataFrame:
@@ -60,20 +63,26 @@ def mirror_rows(feed: str, raw: DataFrame) -> DataFrame:
         F.col("xtZxbz").alias("deleted"), *raw.columns)
 
 
+def rows_for(spark: SparkSession, path: str, feed: str, raw: DataFrame) -> DataFrame:
+    """Mirror rows of ``raw`` with the ingest day, if the mirror at ``path`` is split by it."""
+    rows = mirror_rows(feed, raw)
+    return rows.withColumn(MIRROR_DAY, F.to_date("ingested_at")) if partition_column(spark, path) == MIRROR_DAY else rows
+
+
 def mirror_feeds(spark: SparkSession, root: str, feeds: tuple[str, ...],
                  mirrors: Mapping[str, str] | None = None) -> dict[str, str]:
     """Replace every row of the named feeds' mirrors; returns the mirror paths."""
     mirrors = dict(mirrors or {})
     for feed in feeds:
         path = mirrors.setdefault(feed, new_scratch_path(spark, f"mirror_{feed}"))
-        replace_by_id(spark, path, mirror_rows(feed, read_feed(spark, root, feed)))
+        replace_by_id(spark, path, rows_for(spark, path, feed, read_feed(spark, root, feed)))
     return mirrors
 
 
 def mirror_table(spark: SparkSession, root: str, feed: str, mirrors: Mapping[str, str]) -> DataFrame:
     """The stored mirror of ``feed`` when a path is given, else the mirror rows of its feed."""
     if feed in mirrors:
-        return read_table(spark, mirrors[feed])
+        return read_published(spark, mirrors[feed])
     return mirror_rows(feed, read_feed(spark, root, feed))
 
 
@@ -98,7 +107,7 @@ def mirror_full(spark: SparkSession, root: str, mirrors: Mapping[str, str] | Non
     paths = mirror_feeds(spark, root, VOLUME_FEEDS, mirrors)
     out = None
     for feed, path in paths.items():
-        part = read_table(spark, path).select(F.lit(feed).alias("feed"), *MIRROR_COLUMNS)
+        part = read_published(spark, path).select(F.lit(feed).alias("feed"), *MIRROR_COLUMNS)
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -116,11 +125,11 @@ def mirror_incremental(spark: SparkSession, root: str, mirrors: Mapping[str, str
     """
     for feed in PASSENGER_FEEDS:
         raw = read_increment(read_feed(spark, root, feed), log, params.MIRRORS_PIPELINE)
-        upsert_by_id(spark, mirrors[feed], mirror_rows(feed, raw))
+        upsert_by_id(spark, mirrors[feed], rows_for(spark, mirrors[feed], feed, raw))
     log.advance(params.MIRRORS_PIPELINE, run_start)
     out = None
     for feed in PASSENGER_FEEDS:
-        t = read_table(spark, mirrors[feed])
+        t = read_published(spark, mirrors[feed])
         tags = F.col("tags") if "tags" in t.columns else F.lit(None).cast("string")
         part = t.select(F.lit(feed).alias("feed"), "id", "journey_key", "ingested_at", tags.alias("tags"))
         out = part if out is None else out.unionByName(part)

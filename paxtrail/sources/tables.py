@@ -15,7 +15,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -253,7 +253,13 @@ def _read_or_empty(spark: SparkSession, path: str, schema: StructType | None,
 
 def replace_by_id(spark: SparkSession, path: str, rows: DataFrame, key: Sequence[str] | str = "id",
                   schema: StructType | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace rows of the table at ``path`` by key and commit a new version."""
+    """Replace rows of the table at ``path`` by key and commit a new version.
+
+    Of a table with versions for each partition, only touched partitions change.
+    """
+    if not table_exists(spark, path) and (col := partition_column(spark, path)):
+        merge_partitions(spark, path, rows, key, col, replace_rows)
+        return read_published(spark, path)
     target = _read_or_empty(spark, path, schema, rows)
     merged = replace_rows(target, rows, key)
     vp = write_table(merged, path, partition_by)
@@ -263,7 +269,14 @@ def replace_by_id(spark: SparkSession, path: str, rows: DataFrame, key: Sequence
 def upsert_by_id(spark: SparkSession, path: str, patch: DataFrame, key: Sequence[str] | str = "id",
                  schema: StructType | None = None, null_overwrites: bool = False,
                  partition_by: Sequence[str] = ()) -> DataFrame:
-    """Upsert a patch into the table at ``path`` and commit a new version."""
+    """Upsert a patch into the table at ``path`` and commit a new version.
+
+    Of a table with versions for each partition, only touched partitions change.
+    """
+    if not table_exists(spark, path) and (col := partition_column(spark, path)):
+        merge_partitions(spark, path, patch, key, col,
+                         lambda stored, rows, by: upsert_rows(stored, rows, by, null_overwrites))
+        return read_published(spark, path)
     target = _read_or_empty(spark, path, schema, patch)
     merged = upsert_rows(target, patch, key, null_overwrites)
     vp = write_table(merged, path, partition_by)
@@ -410,12 +423,13 @@ def read_partitioned(spark: SparkSession, path: str, col: str, schema: StructTyp
 
 
 def write_partitions(df: DataFrame, path: str, col: str, replace_all: bool = False,
-                     order_col: str = "id") -> list[str]:
+                     order_col: str = "id", replaced: Sequence = ()) -> list[str]:
     """Commit the partitions present in ``df`` as their next versions.
 
     Every partition in ``df`` is replaced whole; others keep their current
     version, unless ``replace_all``, which commits an empty version for every
-    stored partition that ``df`` lacks. Rows are range-partitioned on
+    stored partition that ``df`` lacks, or ``replaced``, which names the
+    partitions to empty in that case. Rows are range-partitioned on
     (partition column, ``order_col``) before the write, so each task writes
     few partitions and a partition holding a third of the rows still spreads
     over many tasks. Returns the partition folders written.
@@ -448,26 +462,44 @@ def write_partitions(df: DataFrame, path: str, col: str, replace_all: bool = Fal
     # partition commits are independent file-system calls: run them side by side
     with ThreadPoolExecutor(max_workers=COMMIT_THREADS) as pool:
         written = list(pool.map(commit, staged))
-        if replace_all:
-            list(pool.map(empty, [n for n in current if n not in set(written)]))
+        gone = set(current) if replace_all else {partition_dir_name(col, v) for v in replaced} & set(current)
+        list(pool.map(empty, sorted(gone - set(written))))
     fs.delete(Path(staging), True)  # the emptied staging folder this call created
     return written
 
 
-def upsert_partitions(spark: SparkSession, path: str, rows: DataFrame, key: Sequence[str] | str,
-                      col: str, schema: StructType) -> list[str]:
-    """Upsert ``rows`` into the partition-versioned table at ``path`` by ``key``.
+def merge_partitions(spark: SparkSession, path: str, rows: DataFrame, key: Sequence[str] | str, col: str,
+                     merge: Callable[[DataFrame, DataFrame, list[str]], DataFrame],
+                     schema: StructType | None = None) -> list[str]:
+    """Merge ``rows`` by ``key`` into the partitions that they touch; returns the folders written.
 
-    The rows carry their partition column, and a key's copies always share
-    it (a record's ingest day), so only the partitions the rows fall in are
-    read and rewritten. Returns the partition folders written.
+    Rows with the partition column name their partitions (a key's copies always
+    share one, such as a record's ingest day). Rows without it, such as tags or
+    routes, go where their keys are stored; unknown keys wait as stubs in the
+    partition without a value, and move when their record arrives.
     """
     key = [key] if isinstance(key, str) else list(key)
-    # the partitions of one batch: bounded by the calendar, not by the rows
-    values = [r[0] for r in rows.select(col).distinct().collect()]
-    if not values:
-        return []
+
+    def days(df: DataFrame) -> set:  # bounded by the calendar, not by the rows
+        return {r[0] for r in df.select(col).distinct().collect()}
+
+    if col in rows.columns:
+        schema = schema or rows.schema
+        values = days(rows)
+        if not values:
+            return []
+        waiting = read_partitioned(spark, path, col, schema, [None]).select(*key, col)
+        values |= days(waiting.join(rows.select(*key), key, "left_semi"))
+    else:
+        stored = read_published(spark, path)
+        schema = stored.schema
+        values = days(stored.select(*key, col).join(rows.select(*key), key, "left_semi")) | {None}
     # columns that other jobs added, such as tags, stay
     stored = read_partitioned(spark, path, col, stored_schema(spark, path, col, schema, values), values)
-    return write_partitions(upsert_rows(stored, rows.select(*schema.fieldNames()), key), path, col,
-                            order_col=key[0])
+    return write_partitions(merge(stored, rows, key), path, col, order_col=key[0], replaced=values)
+
+
+def upsert_partitions(spark: SparkSession, path: str, rows: DataFrame, key: Sequence[str] | str,
+                      col: str, schema: StructType) -> list[str]:
+    """Upsert ``rows``, which carry their partition column, into the table at ``path`` by ``key``."""
+    return merge_partitions(spark, path, rows.select(*schema.fieldNames()), key, col, upsert_rows, schema)

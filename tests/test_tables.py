@@ -79,3 +79,27 @@ def test_partitioned_table_rewrites_only_touched_partitions(spark):
     write_partitions(spark.createDataFrame([("e", "q", d2)], schema), path, "day", replace_all=True)
     assert rows_of(read_partitioned(spark, path, "day", schema).collect()) == [("e", "q", "2024-01-02")]
     assert read_partitioned(spark, new_scratch_path(spark, "none"), "day", schema).count() == 0
+
+
+def test_patches_reach_a_table_split_by_day(spark):
+    import datetime as dt
+    from paxtrail.sources.tables import read_published, upsert_partitions
+    path = new_scratch_path(spark, "mirror")
+    schema = spark.createDataFrame([], "id string, a string, day date").schema
+    d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+
+    def arrive(*rows):
+        return upsert_partitions(spark, path, spark.createDataFrame(rows, schema), "id", "day", schema)
+
+    arrive(("1", "x", d1), ("2", "y", d2))
+    patch = spark.createDataFrame([("1", "t1"), ("3", "t3")], "id string, tags string")
+    for _ in range(2):  # the second time changes nothing
+        out = upsert_by_id(spark, path, patch)
+        assert rows_of(out.select("id", "a", "tags", "day").collect()) == [
+            ("1", "x", "t1", "2024-01-01"), ("2", "y", None, "2024-01-02"), ("3", None, "t3", None)]
+    # the record of the stub arrives: it moves to its day, keeps its tag, and no other day is written
+    assert arrive(("3", "z", d2)) == ["day=2024-01-02"]
+    assert rows_of(read_published(spark, path).select("id", "a", "tags", "day").collect()) == [
+        ("1", "x", "t1", "2024-01-01"), ("2", "y", None, "2024-01-02"), ("3", "z", "t3", "2024-01-02")]
+    replace_by_id(spark, path, spark.createDataFrame([("2", "w", d2)], schema))
+    assert ("2", "w", None, "2024-01-02") in rows_of(read_published(spark, path).select("id", "a", "tags", "day").collect())
