@@ -3,9 +3,10 @@
 Texts are compared without their blanks. Each task first folds its own rows in
 a trie, so thousands of copies leave it as one row. Then texts go to owners by
 length and content hash; an owner's trie holds full byte strings and its end
-nodes keep the row that stays. When a trie outgrows ``HELD`` bytes, its
-largest subtree moves to a file in the task's own temporary folder and is
-finished after the rest.
+nodes keep the row that stays. A trie that outgrows ``HELD`` bytes takes no new
+strings. It still merges copies of those it has; all others are dealt by their
+hash to files in the task's own temporary folder, and each file gets a trie of
+its own after the rest.
 
 Of equal texts the row with the most code points stays, then the smallest id,
 then one without an id. NULL counts as empty, and all empty texts are copies of
@@ -26,6 +27,8 @@ from pyspark.sql import functions as F
 BLANKS = b" \t\n\x0b\x0c\r"
 #: Bytes of text that a trie keeps in memory.
 HELD = 96 << 20
+#: Files that take the strings a full trie does not hold.
+FILES = 16
 
 
 def shared_prefix(a: bytes, b: bytes) -> int:
@@ -43,92 +46,68 @@ def shared_prefix(a: bytes, b: bytes) -> int:
 
 
 class Node:
-    __slots__ = ("label", "children", "value", "spill")
+    __slots__ = ("label", "children", "value")
 
     def __init__(self, label: bytes, value=None):
         self.label, self.value = label, value
         self.children: dict[int, Node] = {}
-        self.spill = None
 
 
 class Trie:
     """A radix trie from byte strings to values; values of equal strings are merged."""
 
-    def __init__(self, merge, held: int = HELD):
+    def __init__(self, merge, held: int = HELD, level: int = 0):
         self.root, self.merge, self.limit, self.size = Node(b""), merge, held, 0
+        self.level, self.files = level, []
 
     def insert(self, key: bytes, value) -> None:
         node, at = self.root, 0
-        while True:
-            if node.spill:
-                pickle.dump((key[at:], value), node.spill)
-                return
-            if at == len(key):
-                node.value = value if node.value is None else self.merge(node.value, value)
-                return
+        while at < len(key):
             child = node.children.get(key[at])
-            if child is None:
-                node.children[key[at]] = Node(key[at:], value)
-                self.size += len(key) - at + 200
-                break
-            if not key.startswith(child.label, at):
+            if child is None or not key.startswith(child.label, at):
+                if self.size > self.limit:  # no new nodes, so all copies of this string go the same way
+                    self._put_off(key, value)
+                    return
+                if child is None:
+                    node.children[key[at]] = Node(key[at:], value)
+                    self.size += len(key) - at + 200
+                    return
                 same = shared_prefix(child.label, key[at:at + len(child.label)])
                 middle = Node(child.label[:same])
                 child.label = child.label[same:]
                 middle.children[child.label[0]] = child
                 node.children[key[at]] = child = middle
+                self.size += 200
             at += len(child.label)
             node = child
-        if self.size > self.limit:
-            self._spill()
+        node.value = value if node.value is None else self.merge(node.value, value)
 
-    def _weight(self, node: Node) -> int:
-        total, stack = 0, [node]
-        while stack:
-            x = stack.pop()
-            total += len(x.label) + 200
-            stack += x.children.values()
-        return total
-
-    def _spill(self) -> None:
-        """Move the largest subtree below the first branching to a file."""
-        node = self.root
-        while True:
-            node = max((c for c in node.children.values() if not c.spill), key=self._weight)
-            if len(node.children) != 1 or node.value is not None:
-                break
-        file = tempfile.TemporaryFile()
-        for key, value in self._below(node):
-            pickle.dump((key, value), file)
-        self.size -= self._weight(node) - len(node.label)
-        node.children, node.value, node.spill = {}, None, file
-
-    def _below(self, top: Node):
-        """Strings and values in memory under ``top``, without its own label."""
-        stack = [(b"", top)]
-        while stack:
-            path, node = stack.pop()
-            if node.value is not None:
-                yield path, node.value
-            stack += [(path + c.label, c) for c in node.children.values() if not c.spill]
+    def _put_off(self, key: bytes, value) -> None:
+        """Write a string that a full trie does not hold to one of its files."""
+        if not self.files:
+            self.files = [tempfile.TemporaryFile() for _ in range(FILES)]
+        pickle.dump((key, value), self.files[xxhash.xxh3_64_intdigest(key, self.level) % FILES])
 
     def items(self):
-        """All strings with their merged values, spilled subtrees last."""
-        yield from self._below(self.root)
+        """All strings with their merged values, those in files last. Empties the trie."""
         stack = [(b"", self.root)]
+        self.root, self.size = Node(b""), 0
         while stack:
             path, node = stack.pop()
-            if node.spill:
-                node.spill.seek(0)
-                rest = Trie(self.merge, self.limit)
+            path += node.label
+            if node.value is not None:
+                yield path, node.value
+            stack += [(path, c) for c in node.children.values()]
+        while self.files:
+            with self.files.pop() as file:
+                file.seek(0)
+                rest = Trie(self.merge, self.limit, self.level + 1)
                 while True:
                     try:
-                        rest.insert(*pickle.load(node.spill))
+                        rest.insert(*pickle.load(file))
                     except EOFError:
                         break
-                node.spill.close()
-                yield from ((path + key, value) for key, value in rest.items())
-            stack += [(path + c.label, c) for c in node.children.values()]
+            yield from rest.items()
 
 
 def _better(a: tuple, b: tuple) -> tuple:

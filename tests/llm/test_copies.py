@@ -35,3 +35,16 @@ def test_a_small_trie_spills_and_loses_nothing():
         counts[text] = counts.get(text, 0) + 1
     found = list(trie.items())
     assert dict(found) == counts and len(found) == len(counts)
+
+
+def test_long_texts_that_part_late_survive_a_full_trie():
+    rng = random.Random(5)
+    opening = bytes(rng.choice(b"abcdefgh") for _ in range(9000))
+    texts = [opening[:rng.randrange(0, 9000, 50)] + bytes([rng.choice(b"xyz")]) * rng.randint(0, 40) for _ in range(600)]
+    texts = [opening + b"end", *texts, *texts[::3], opening + b"end"]
+    trie, counts = Trie(lambda a, b: a + b, held=5000), {}
+    for text in texts:
+        trie.insert(text, 1)
+        counts[text] = counts.get(text, 0) + 1
+    found = list(trie.items())
+    assert dict(found) == counts and len(found) == len(counts)
