@@ -49,12 +49,13 @@ LOOK_ALIKES = _look_alikes()
 _DIGITS = {w: str(i) for i, w in enumerate("zero one two three four five six seven eight nine".split())}
 _WORD = "(?:" + "|".join(_DIGITS) + ")"
 _OPEN, _CLOSE = r"\s{0,3}[\[({<]\s{0,3}", r"\s{0,3}[\])}>]\s{0,3}"
+# What follows a bare "at": names, then a spelled dot or one before a letter, so "at 10.30" is a time.
+_HOST = rf"[a-z0-9-]++(?:\.[a-z0-9-]++)*(?:\s{{1,3}}dot\s|{_OPEN}dot{_CLOSE}|\.[a-z])"
 _DISGUISE = re.compile(
-    rf"(?P<at>{_OPEN}at{_CLOSE}|(?<=[a-z0-9])\s{{1,3}}at\s{{1,3}}(?=[a-z0-9-]+\s{{1,3}}dot\s))"
+    rf"(?P<at>{_OPEN}at{_CLOSE}|(?<=[a-z0-9])\s{{1,3}}at\s{{1,3}}(?={_HOST}))"
     rf"|(?P<dot>{_OPEN}dot{_CLOSE}|(?<=[a-z0-9])\s{{1,3}}dot\s{{1,3}}(?=[a-z0-9]))"
     rf"|(?P<plus>\bplus\s{{1,3}}(?=[0-9]|{_WORD}\b))"
     rf"|(?P<digits>\b{_WORD}(?:[\s-]{{1,3}}{_WORD})*\b)", re.I)
-_HINT = re.compile(rf"dot|[\[({{<]\s{{0,3}}at\s{{0,3}}[\])}}>]|plus|{_WORD}[\s-]{{1,3}}{_WORD}[\s-]", re.I)
 
 
 def _luhn(digits: str) -> bool:
@@ -87,11 +88,8 @@ def plain_spans(text: str) -> list[tuple[int, int, int]]:
     return out
 
 
-def normalised(text: str) -> tuple[str, list[tuple[int, int, int, int]]]:
-    """The text without disguises, and its parts: start and end there and in ``text``."""
-    same = text if text.isascii() else text.translate(LOOK_ALIKES)
-    if not _HINT.search(same):
-        return same, [(0, len(same), 0, len(same))]
+def normalised(same: str) -> tuple[str, list[tuple[int, int, int, int]]]:
+    """The text with signs and digits for words, and its parts: start and end there and in ``same``."""
     out, parts, at, size = [], [], 0, 0
     for m in _DISGUISE.finditer(same):
         sign = {"at": "@", "dot": ".", "plus": "+"}.get(m.lastgroup) or "".join(_DIGITS[w] for w in re.findall(_WORD, m[0].lower()))
@@ -111,17 +109,25 @@ def spans(text: str | None) -> list[tuple[str, int, int, bool]]:
     """(kind, start, end, whether it is plain) in order of start, then kind."""
     if not text:
         return []
-    plain = plain_spans(text)
-    found = {x: True for x in plain}
-    copy, parts = normalised(text)
-    if copy != text:
-        starts = [p[0] for p in parts]
+    found = {x: True for x in plain_spans(text)}
+
+    def add(first: int, kind: int, last: int, over: list) -> None:
+        if not any(k == kind and s <= first and last <= e for s, k, e in over):
+            found.setdefault((first, kind, last), False)
+
+    same = text if text.isascii() else text.translate(LOOK_ALIKES)
+    copy, parts = normalised(same)
+    if copy != same:
+        plain, starts = list(found), [p[0] for p in parts]
         for start, kind, end in plain_spans(copy):
             a, b = parts[bisect_right(starts, start) - 1], parts[bisect_right(starts, end - 1) - 1]
             first = a[2] + (start - a[0] if a[1] - a[0] == a[3] - a[2] else 0)
             last = b[3] - (b[1] - end if b[1] - b[0] == b[3] - b[2] else 0)
-            if not any(k == kind and s <= first and last <= e for s, k, e in plain):
-                found.setdefault((first, kind, last), False)
+            add(first, kind, last, plain)
+    if same != text:  # a number word beside an identifier can spoil it in the copy
+        wider = list(found)
+        for span in plain_spans(same):
+            add(*span, wider)
     return [(KINDS[k], s, e, own) for (s, k, e), own in sorted(found.items())]
 
 

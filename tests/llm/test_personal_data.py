@@ -44,6 +44,11 @@ def test_plain_finds_equal_the_patterns(text):
     ("call plus four four two zero seven nine four six zero zero one eight now", "phone", "plus four four two zero seven nine four six zero zero one eight"),
     ("call ＋４４ 20 7946 0018", "phone", "＋４４ 20 7946 0018"),
     ("host 192 dot 0 dot 2 dot 17 is", "ip", "192 dot 0 dot 2 dot 17"),
+    ("call +1 415 five 5 five 0199 now", "phone", "+1 415 five 5 five 0199"),
+    ("mail jane at example [dot] com now", "email", "jane at example [dot] com"),
+    ("mail jane at example.com now", "email", "jane at example.com"),
+    ("mail jane at mail.example dot org now", "email", "jane at mail.example dot org"),
+    ("one ４１１１ 1111 1111 1111", "card", "４１１１ 1111 1111 1111"),
 ])
 def test_disguised_finds_name_the_original_characters(text, kind, part):
     start = text.index(part)
@@ -52,6 +57,7 @@ def test_disguised_finds_name_the_original_characters(text, kind, part):
 
 def test_clean_prose_has_none():
     assert spans("We met at noon. One or two dots at the end, at home, plus one more. Zero to three at most.") == []
+    assert spans("The train left at 10.30 and arrived at 5.45pm, at 3.5 times the price.") == []
 
 
 def test_long_runs_take_little_time():
