@@ -6,7 +6,7 @@ documents and are judged on the texts as they came.
 
 Equal strings have the same smallest 32-byte gram (by hash). So texts are read
 as runs of starts that share their smallest gram, and only runs whose gram
-occurs again somewhere can hold a repeat. Those go to shards by gram, each
+occurs again, in another run or in the same one, can hold a repeat. Those go to shards by gram, each
 distinct run of a group of documents once. A shard sorts the suffixes of runs that
 share a gram but differ by induction, finds common prefixes of neighbours, and keeps the first place of
 each string. A gram that very many groups hold is split: its strings travel one by one,
@@ -50,12 +50,12 @@ def _gram_hashes(data: np.ndarray) -> np.ndarray:
     return mix(out)
 
 
-def runs(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Smallest gram, first start and number of starts of each run of joined texts."""
+def runs(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Smallest gram, first start and number of starts of each run of joined texts, and whether it holds the gram twice."""
     found = []
     for first in range(0, len(data) - LENGTH + 1, PART):
         part = data[first:first + PART + LENGTH - 1]
-        least = _gram_hashes(part)
+        grams = least = _gram_hashes(part)
         span = 1
         while 2 * span <= SPAN:
             least, span = np.minimum(least[:-span], least[span:]), 2 * span
@@ -75,8 +75,12 @@ def runs(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray,
         times = -(-size // SPAN)  # repetitive texts have longer runs
         nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
         begin = np.repeat(at, times) + SPAN * nth
-        found.append((least[begin], begin + first, np.minimum(SPAN, np.repeat(at + size, times) - begin)))
-    return tuple(map(np.concatenate, zip(*found))) if found else (np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))
+        gram, size = least[begin], np.minimum(SPAN, np.repeat(at + size, times) - begin)
+        held = np.zeros(len(begin), np.uint8)
+        for k in range(2 * SPAN - 1):
+            held += (grams[np.minimum(begin + k, len(grams) - 1)] == gram) & (k < size + SPAN - 1)
+        found.append((gram, begin + first, size, held > 1))
+    return tuple(map(np.concatenate, zip(*found))) if found else tuple(np.zeros(0, t) for t in (np.uint64, np.int64, np.int64, bool))
 
 
 def slices(data: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -113,9 +117,10 @@ def _by_bucket(buckets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 def _grams(shards: int):
     """Distinct grams of a group, the lowest bit set if the group repeats it."""
     def grams(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        gram, _, _ = runs(*joined(table["text"]))
-        distinct, counts = np.unique(gram >> np.uint64(1), return_counts=True)
-        marked = distinct << np.uint64(1) | (counts > 1).astype(np.uint64)
+        gram, _, _, twice = runs(*joined(table["text"]))
+        distinct, place, counts = np.unique(gram >> np.uint64(1), return_inverse=True, return_counts=True)
+        again = (counts > 1) | (np.bincount(place, twice, len(distinct)) > 0)
+        marked = distinct << np.uint64(1) | again.astype(np.uint64)
         out = [(b, key[0].as_py(), marked[rows].tobytes()) for b, rows in _by_bucket((mix(distinct) % np.uint64(shards)).astype(np.int64))]
         return pa.table([pa.array([r[i] for r in out], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.binary()))], ["shard", "part", "grams"])
     return grams
@@ -144,7 +149,7 @@ def _candidates(shards: int):
             return pa.table([pa.array([], t) for t in kinds], names)
         docs = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         data, starts = joined(docs["text"])
-        gram, first, size = runs(data, starts)
+        gram, first, size, _ = runs(data, starts)
         at = np.minimum(np.searchsorted(repeated >> np.uint64(1), gram >> np.uint64(1)), len(repeated) - 1)
         known_ = repeated[at] >> np.uint64(1) == gram >> np.uint64(1)
         split = (repeated[at] & np.uint64(1)).astype(bool)[known_]

@@ -40,6 +40,16 @@ def test_equals_looking_up_every_string(spark, crowd, group):
     assert {k: v for k, v in got.items() if v != wanted[k]} == {} and len(got) == len(wanted)
 
 
+def test_short_periodic_texts_repeat_within_themselves(spark):
+    rng, rows = random.Random(6), []
+    for i, (period, n) in enumerate((p, n) for p in (1, 2, 7, 50, 60) for n in (101, 110, 140, 168)):
+        pattern = chr(48 + i) + "".join(rng.choice("abcdefghij") for _ in range(period - 1))
+        rows.append((i, (pattern * n)[:n]))
+    got = {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"]))
+           for r in drop_repeated(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == expected(rows)
+
+
 def test_no_documents(no_docs):
     assert drop_repeated(no_docs).count() == 0
 
