@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paxtrail.llm import copies, mixture, near_copies, nearest, passages, personal_data, repeated_lines, token_files, tokens, toxicity
+from paxtrail.llm import (copies, hard_negatives, mixture, near_copies, nearest, passages, personal_data, pieces,
+                          repeated_lines, token_files, tokens, toxicity, whitening)
 
 
 def held_out() -> Column:
@@ -99,3 +100,27 @@ def mix_sources(spark: SparkSession, root: str) -> DataFrame:
 def search_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 5 nearest other vectors of every fiftieth vector."""
     return nearest.highest(table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def whiten_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector on the 16 leading principal components, a row for each component."""
+    rows = whitening.whiten(table(spark, root, "embeddings"), components=16)
+    return rows.select(
+        "vec_id", F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "part"), "n", "deviation", "identity_error",
+    ).select("vec_id", (F.col("at") + 1).alias("component"), "n", F.col("deviation").cast("long").alias("deviation"),
+             "part.whitened", "part.explained", "identity_error")
+
+
+def encode_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Encode every text in SentencePiece ids and decode these again."""
+    model = vocabulary("piece_bpe_32k.model")
+    rows = table(spark, root, "documents").select("doc_id", pieces.encode(F.col("text"), model).alias("ids"))
+    return rows.select(
+        "doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(pieces.decode(F.col("ids"), model), 256).alias("decoded_sha256"))
+
+
+def mine_hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives of every fiftieth vector, where every seventh vector's label is moved on by one."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(table(spark, root, "embeddings").withColumn("label", moved), F.col("vec_id") % 50 == 0)
