@@ -20,7 +20,7 @@ from paxtrail.operators.filters import ingest_window
 from paxtrail.plans import params
 from paxtrail.sources.feeds import read_feed
 from paxtrail.sources.schemas import feed_schema
-from paxtrail.sources.tables import new_scratch_path, path_exists_any
+from paxtrail.sources.tables import new_scratch_path, path_exists
 
 _FMT = "%Y-%m-%d %H:%M:%S"
 
@@ -45,7 +45,7 @@ class CheckpointLog:
         parts = []
         if self.base is not None:
             parts.append(self.base.select(*schema.fieldNames()))
-        if path_exists_any(self.spark, self.path):
+        if path_exists(self.spark, self.path):
             parts.append(self.spark.read.schema(schema).parquet(self.path))
         if not parts:
             return self.spark.createDataFrame([], schema)

@@ -4,7 +4,7 @@ day views built on journeys."""
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +25,8 @@ from paxtrail.plans import params
 from paxtrail.plans.checkpoints import CheckpointLog
 from paxtrail.sources.feeds import read_feed
 from paxtrail.sources.schemas import DOCUMENT_COLUMN, STAGE_FEEDS, feed_schema
-from paxtrail.sources.tables import new_scratch_path, read_partitioned, write_partitions
+from paxtrail.sources.tables import (finish_publishing, new_scratch_path, partition_values, publish, read_table,
+                                     stored_copy)
 
 FLAGS = list(CATEGORY_FLAGS)
 
@@ -50,7 +51,7 @@ BUILD_COLUMNS = ["id", "journey_key", "anchor", "booking_id", "checkin_id", "scr
 
 
 def load_stages(spark: SparkSession, root: str, cutoff: dt.datetime | None = None,
-                valid_only: bool = True, groups: list[str] | None = None) -> dict[str, DataFrame]:
+                valid_only: bool = True, groups: Iterable[str] | None = None) -> dict[str, DataFrame]:
     """Normalized stage feeds, optionally cut by ingest time, document and key group.
 
     Filters are applied to the raw columns before normalizing so that they
@@ -66,7 +67,7 @@ def load_stages(spark: SparkSession, root: str, cutoff: dt.datetime | None = Non
             raw = raw.where(valid_document(DOCUMENT_COLUMN[feed]))
         if groups is not None:
             key = journey_key(DOCUMENT_COLUMN[feed], "flightNo", "flightDate")
-            raw = raw.where(key_group(key, flight_date("flightDate")).isin(groups))
+            raw = raw.where(key_group(key, flight_date("flightDate")).isin(list(groups)))
         out[stage] = NORMALIZERS[feed](raw)
     return out
 
@@ -97,7 +98,7 @@ def build_journeys(spark: SparkSession, root: str, cutoff: dt.datetime = params.
     """Full build: journeys of every valid stage record ingested before ``cutoff``.
 
     Stitches, flags live alerts, decodes labels, replaces the journeys table
-    at ``target`` (a new version) and, only after the write commits, appends
+    at ``target`` and, only after the write commits, appends
     ``(endtimestamp, cutoff)`` to the checkpoint log. Returns the published rows.
     """
     target = target or new_scratch_path(spark, "journeys")
@@ -105,7 +106,7 @@ def build_journeys(spark: SparkSession, root: str, cutoff: dt.datetime = params.
     rows = journey_rows(load_stages(spark, root, cutoff), load_alerts(spark, root),
                         read_feed(spark, root, "dict_items"), read_feed(spark, root, "facilities"),
                         run_time)
-    write_journeys(rows, target, replace_all=True)
+    write_journeys(rows, target)
     log.advance(params.JOURNEYS_PIPELINE, cutoff)
     return read_journeys(spark, target).select(*BUILD_COLUMNS)
 
@@ -142,7 +143,7 @@ def refresh_journeys(spark: SparkSession, root: str, journeys: str, log: Checkpo
         F.col("lone_id").alias("id"), "stage").distinct()
     # every record of a key is in the key's group: the history read is cut to
     # the touched groups (a calendar-bounded list) before the key semi-join
-    groups = [r[0] for r in touched.select(PARTITION_COLUMN).distinct().collect()]
+    groups = partition_values(touched, PARTITION_COLUMN)
     history = load_stages(spark, root, groups=groups)
     scoped = {}
     for s, df in history.items():
@@ -152,7 +153,9 @@ def refresh_journeys(spark: SparkSession, root: str, journeys: str, log: Checkpo
         scoped[s] = keyed.unionByName(lone)
     fresh = journey_rows(scoped, None, read_feed(spark, root, "dict_items"),
                          read_feed(spark, root, "facilities"), run_time).persist()
-    write_journeys(merge_journeys(read_journeys(spark, journeys, groups), fresh), journeys)
+    if groups:
+        finish_publishing(spark, journeys, PARTITION_COLUMN)
+        write_journeys(merge_journeys(read_journeys(spark, journeys, groups), fresh), journeys, groups)
     fresh.unpersist()
     touched.unpersist()
     log.advance(params.JOURNEYS_PIPELINE, run_start)
@@ -177,9 +180,8 @@ def merge_journeys(stored: DataFrame, fresh: DataFrame) -> DataFrame:
             .unionByName(fresh_keyed.select(*cols)).unionByName(fresh_lone.select(*cols)))
 
 
-def reflag(journeys: DataFrame, alerts: DataFrame) -> DataFrame:
-    """Set NULL flags on journeys from live alerts; never clears a flag or adds a row."""
-    flags = category_flags(active_rows(alerts, "deleted"))
+def reflag(journeys: DataFrame, flags: DataFrame) -> DataFrame:
+    """Set NULL flags on journeys from those of their key; never clears a flag or adds a row."""
     new = {f: F.col(f"__new_{f}") for f in FLAGS}
     renamed = flags.select("__flag_key", *[F.col(f).alias(f"__new_{f}") for f in FLAGS])
     out = journeys.join(renamed, journeys["journey_key"] == renamed["__flag_key"], "left")
@@ -191,19 +193,21 @@ def reflag_partitions(spark: SparkSession, journeys: str, alerts: DataFrame,
                       schema: StructType | None = None) -> None:
     """Patch flags from normalized ``alerts`` onto the journeys table at ``journeys``.
 
-    Only the partitions holding a journey that some live category
-    alert matches are rewritten; finding them reads just the key and group
-    columns of the table.
+    An alert key names its key group, so only those groups are searched for journeys
+    that lack a flag, and only groups with such a journey are rewritten. The same
+    alerts again write nothing.
     """
+    finish_publishing(spark, journeys, PARTITION_COLUMN)
+    flags = stored_copy(category_flags(active_rows(alerts, "deleted")), "flags")
+    near = partition_values(flags.select(key_group("__flag_key", F.lit(None).cast("date")).alias(PARTITION_COLUMN)), PARTITION_COLUMN)
     schema = schema or _with_group(journeys_schema(spark))
-    flagged_keys = category_flags(active_rows(alerts, "deleted")).select(
-        F.col("__flag_key").alias("journey_key"))
-    stored = read_partitioned(spark, journeys, PARTITION_COLUMN, schema)
-    groups = [r[0] for r in stored.join(flagged_keys, "journey_key", "left_semi")
-            .select(PARTITION_COLUMN).distinct().collect()]
-    if groups:
-        touched = read_partitioned(spark, journeys, PARTITION_COLUMN, schema, groups)
-        write_partitions(reflag(touched, alerts), journeys, PARTITION_COLUMN)
+    wanted = flags.select(F.col("__flag_key").alias("journey_key"), *[F.col(f).alias(f"__new_{f}") for f in FLAGS])
+    missing = F.lit(False)
+    for f in FLAGS:
+        missing = missing | (F.col(f).isNull() & F.col(f"__new_{f}").isNotNull())
+    lacking = read_table(spark, journeys, schema, near).join(wanted, "journey_key").where(missing)
+    if groups := partition_values(lacking, PARTITION_COLUMN):
+        publish(reflag(read_table(spark, journeys, schema, groups), flags), journeys, PARTITION_COLUMN)
 
 
 def reflag_journeys(spark: SparkSession, root: str, journeys: str) -> DataFrame:
@@ -225,17 +229,17 @@ def _with_group(schema: StructType) -> StructType:
     return StructType([*schema.fields, StructField(PARTITION_COLUMN, StringType())])
 
 
-def read_journeys(spark: SparkSession, journeys: str, groups: list[str] | None = None,
+def read_journeys(spark: SparkSession, journeys: str, groups: set[str] | None = None,
                   schema: StructType | None = None) -> DataFrame:
     """The published journeys, or only those of some key groups."""
     schema = _with_group(schema or journeys_schema(spark))
-    return read_partitioned(spark, journeys, PARTITION_COLUMN, schema, groups).drop(PARTITION_COLUMN)
+    return read_table(spark, journeys, schema, groups).drop(PARTITION_COLUMN)
 
 
-def write_journeys(rows: DataFrame, journeys: str, replace_all: bool = False) -> None:
-    """Replace the key groups that ``rows`` has, or the whole table."""
-    write_partitions(rows.withColumn(PARTITION_COLUMN, key_group("journey_key", "flight_date")), journeys,
-                     PARTITION_COLUMN, replace_all)
+def write_journeys(rows: DataFrame, journeys: str, groups: set[str] | None = None) -> None:
+    """Replace some key groups with ``rows``, or the whole table."""
+    publish(rows.withColumn(PARTITION_COLUMN, key_group("journey_key", "flight_date")), journeys,
+            PARTITION_COLUMN, whole=groups is None, replaced=groups or ())
 
 
 def day_group(day: dt.date) -> str:

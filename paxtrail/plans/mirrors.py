@@ -33,17 +33,18 @@ from paxtrail.sources.feeds import read_feed
 from paxtrail.sources.schemas import DOCUMENT_COLUMN, PASSENGER_FEEDS, STAGE_FEEDS, VOLUME_FEEDS
 from paxtrail.sources.tables import (
     new_scratch_path,
-    overwrite_table,
     partition_column,
     read_published,
     replace_by_id,
+    stored_copy,
+    table_exists,
     upsert_by_id,
     upsert_rows,
     write_table,
 )
 
 MIRROR_COLUMNS = ["id", "journey_key", "flight_date", "ingested_at", "division_code", "deleted"]
-#: Splits the mirrors that streams keep.
+#: Splits mirrors, so that a patch rewrites only the days it touches.
 MIRROR_DAY = "ingest_day"
 
 
@@ -64,9 +65,11 @@ def mirror_rows(feed: str, raw: DataFrame) -> DataFrame:
 
 
 def rows_for(spark: SparkSession, path: str, feed: str, raw: DataFrame) -> DataFrame:
-    """Mirror rows of ``raw`` with the ingest day, if the mirror at ``path`` is split by it."""
+    """Mirror rows of ``raw`` with the ingest day, unless the mirror at ``path`` exists and is not split by it."""
     rows = mirror_rows(feed, raw)
-    return rows.withColumn(MIRROR_DAY, F.to_date("ingested_at")) if partition_column(spark, path) == MIRROR_DAY else rows
+    if table_exists(spark, path) and partition_column(spark, path) != MIRROR_DAY:
+        return rows
+    return rows.withColumn(MIRROR_DAY, F.to_date("ingested_at"))
 
 
 def mirror_feeds(spark: SparkSession, root: str, feeds: tuple[str, ...],
@@ -75,7 +78,7 @@ def mirror_feeds(spark: SparkSession, root: str, feeds: tuple[str, ...],
     mirrors = dict(mirrors or {})
     for feed in feeds:
         path = mirrors.setdefault(feed, new_scratch_path(spark, f"mirror_{feed}"))
-        replace_by_id(spark, path, rows_for(spark, path, feed, read_feed(spark, root, feed)))
+        replace_by_id(spark, path, rows_for(spark, path, feed, read_feed(spark, root, feed)), partition_by=MIRROR_DAY)
     return mirrors
 
 
@@ -125,7 +128,7 @@ def mirror_incremental(spark: SparkSession, root: str, mirrors: Mapping[str, str
     """
     for feed in PASSENGER_FEEDS:
         raw = read_increment(read_feed(spark, root, feed), log, params.MIRRORS_PIPELINE)
-        upsert_by_id(spark, mirrors[feed], rows_for(spark, mirrors[feed], feed, raw))
+        upsert_by_id(spark, mirrors[feed], rows_for(spark, mirrors[feed], feed, raw), partition_by=MIRROR_DAY)
     log.advance(params.MIRRORS_PIPELINE, run_start)
     out = None
     for feed in PASSENGER_FEEDS:
@@ -164,9 +167,9 @@ def propagate_tags(spark: SparkSession, root: str, mirrors: Mapping[str, str] |
     for f in stage_feeds:
         part = mirror_table(spark, root, f, paths).select(F.lit(f).alias("feed"), "id")
         known = part if known is None else known.unionByName(part)
-    patches = propagate_tags_op(read_feed(spark, root, "alert_sources"),
-                                read_feed(spark, root, "alerts"), known,
-                                {f: f for f in stage_feeds}).cache()
+    patches = stored_copy(propagate_tags_op(read_feed(spark, root, "alert_sources"),
+                                            read_feed(spark, root, "alerts"), known,
+                                            {f: f for f in stage_feeds}))
     for f in stage_feeds:
         publish_patch(spark, root, f, patches.where(F.col("feed") == f).select("id", "tags"), paths)
     return patches.select("feed", "id", "tags", "stub")
@@ -176,7 +179,7 @@ def alert_trail(spark: SparkSession, root: str, target: str | None = None) -> Da
     """Alerts flattened with their notices and log entries; overwrites the trail table."""
     rows = alert_trail_op(read_feed(spark, root, "alerts"), read_feed(spark, root, "notices"),
                           read_feed(spark, root, "notice_logs"))
-    return overwrite_table(spark, target or new_scratch_path(spark, "alert_trail"), rows)
+    return write_table(rows, target or new_scratch_path(spark, "alert_trail"))
 
 
 # --------------------------------------------------------------------------
@@ -226,6 +229,17 @@ def backfill_today(mirrors: Mapping[str, DataFrame], airports: DataFrame, now: d
     return patches.unionByName(inherited_patch(targets, donors))
 
 
+def backfill_routes_today(spark: SparkSession, root: str, mirrors: Mapping[str, str],
+                          now: dt.datetime = params.RUN_TIME) -> DataFrame:
+    """Same-day route backfill over the mirrors of the five passenger feeds; returns its patches."""
+    airports = sized_broadcast(airport_lookup(read_feed(spark, root, "dict_items"),
+                                              read_feed(spark, root, "facilities")))
+    tables = {feed: read_published(spark, path) for feed, path in mirrors.items()}
+    patches = stored_copy(backfill_today(tables, airports, now))
+    apply_route_patches(spark, mirrors, patches)
+    return patches
+
+
 def _with_patch(mirror: DataFrame, patch: DataFrame) -> DataFrame:
     """Mirror rows with route columns after applying a route patch (patch wins)."""
     base = mirror
@@ -256,23 +270,11 @@ def backfill_catchup(mirrors: Mapping[str, DataFrame], airports: DataFrame, now:
     return b.unionByName(inherited_patch(targets, donors))
 
 
-def apply_route_patches(spark: SparkSession, paths: Mapping[str, str], patches: DataFrame,
-                        root: str | None = None) -> dict[str, str]:
-    """Upsert route patches onto each mirror by id, bookings first.
-
-    With ``root``, feeds that have no mirror path yet get one, built from the
-    feed with the patch applied; returns the mirror paths.
-    """
-    order = ["bookings", "arrivals", "checkins", "screenings", "boardings"]
-    out = dict(paths)
-    feeds = set(r["feed"] for r in patches.select("feed").distinct().collect()) if root else set()
-    for feed in order:
-        patch = patches.where(F.col("feed") == feed).select("id", *ROUTE_COLUMNS)
-        if feed in out:
-            upsert_by_id(spark, out[feed], patch)
-        elif root is not None and feed in feeds:
-            publish_patch(spark, root, feed, patch, out)
-    return out
+def apply_route_patches(spark: SparkSession, paths: Mapping[str, str], patches: DataFrame) -> None:
+    """Upsert route patches onto each mirror by id, bookings first."""
+    for feed in ("bookings", "arrivals", "checkins", "screenings", "boardings"):
+        if feed in paths:
+            upsert_by_id(spark, paths[feed], patches.where(F.col("feed") == feed).select("id", *ROUTE_COLUMNS))
 
 
 def backfill_routes_catchup(spark: SparkSession, root: str, now: dt.datetime = params.RUN_TIME,
@@ -287,7 +289,7 @@ def backfill_routes_catchup(spark: SparkSession, root: str, now: dt.datetime = p
     tables = {f: mirror_table(spark, root, f, paths) for f in feeds}
     airports = sized_broadcast(airport_lookup(read_feed(spark, root, "dict_items"),
                                               read_feed(spark, root, "facilities")))
-    patches = backfill_catchup(tables, airports, now).cache()
+    patches = stored_copy(backfill_catchup(tables, airports, now))
     for f in feeds:
         publish_patch(spark, root, f, patches.where(F.col("feed") == f).select("id", *ROUTE_COLUMNS),
                       paths)
@@ -312,7 +314,7 @@ def backfill_routes_range(spark: SparkSession, root: str,
     paths = {"arrivals": mirror} if mirror else {}
     airports = sized_broadcast(airport_lookup(read_feed(spark, root, "dict_items"),
                                               read_feed(spark, root, "facilities")))
-    patches = backfill_range(mirror_table(spark, root, "arrivals", paths), airports, start, end).cache()
+    patches = stored_copy(backfill_range(mirror_table(spark, root, "arrivals", paths), airports, start, end))
     publish_patch(spark, root, "arrivals", patches.select("id", *ROUTE_COLUMNS), paths)
     return patches.select("id", *ROUTE_COLUMNS)
 
@@ -338,7 +340,7 @@ def inherit_routes_from_journeys(spark: SparkSession, root: str,
               .select("feed", "id", "bk.origin_code", "bk.dest_code"))
     airports = sized_broadcast(airport_lookup(read_feed(spark, root, "dict_items"),
                                               read_feed(spark, root, "facilities")))
-    patches = with_route(chosen, airports, "origin_code", "dest_code").cache()
+    patches = stored_copy(with_route(chosen, airports, "origin_code", "dest_code"))
     paths = dict(mirrors or {})
     for feed in ("screenings", "boardings"):
         publish_patch(spark, root, feed, patches.where(F.col("feed") == feed).drop("feed"), paths,
@@ -349,6 +351,7 @@ def inherit_routes_from_journeys(spark: SparkSession, root: str,
 __all__ = [
     "PASSENGER_FEEDS", "mirror_rows", "mirror_feeds", "mirror_full", "mirror_arrivals_enriched",
     "tag_alert_sources", "propagate_tags", "alert_trail", "backfill_today", "backfill_catchup",
-    "backfill_range", "apply_route_patches", "mirror_table", "publish_patch", "backfill_routes_catchup", "backfill_routes_range",
+    "backfill_range", "apply_route_patches", "mirror_table", "publish_patch", "backfill_routes_today",
+    "backfill_routes_catchup", "backfill_routes_range",
     "inherit_routes_from_journeys",
 ]

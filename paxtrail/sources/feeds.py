@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paxtrail.sources.schemas import feed_schema
-from paxtrail.sources.tables import current_version_path, partition_column, read_partitioned
+from paxtrail.sources.tables import read_table
 
 
 def feed_path(root: str, name: str) -> str:
@@ -30,32 +30,14 @@ def scan_table(df: DataFrame, columns: Sequence[str], prefix: str = "") -> DataF
     return df.select([F.col(c).alias(f"{prefix}{c}") for c in columns])
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on its file system (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p))
-
-
 def scan_published(spark: SparkSession, path: str, schema: StructType,
                    where: str | None = None, columns: Sequence[str] | None = None) -> DataFrame:
     """Read a published Parquet table back with a declared schema, filter and projection.
 
-    Of a versioned table, also one with versions for each partition, only the
-    current rows are read. A table that was never written reads as empty with
-    the declared columns, so a first run of an incremental job needs no special
-    case.
+    A table that was never written reads as empty with the declared columns, so
+    a first run of an incremental job needs no special case.
     """
-    version = current_version_path(spark, path)
-    if version is not None:
-        df = spark.read.schema(schema).parquet(version)
-    elif (col := partition_column(spark, path)) is not None:
-        df = read_partitioned(spark, path, col, schema)
-    elif path_exists(spark, path):
-        df = spark.read.schema(schema).parquet(path)
-    else:
-        df = spark.createDataFrame([], schema)
+    df = read_table(spark, path, schema)
     if where is not None:
         df = df.where(where)
     if columns is not None:

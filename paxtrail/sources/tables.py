@@ -1,10 +1,16 @@
 """Published tables on plain Parquet: keyed replace, upsert and period appends.
 
-Parquet has no MERGE, so a keyed write is a DataFrame merge whose result goes
-to a *new* version folder (``<table>/_v000001`` ...). A version counts only
-once Spark has written its ``_SUCCESS`` marker, so a job that dies half-way
-leaves an uncommitted folder that readers skip, and a rerun simply commits the
-next version. The plan never writes over a path it is still reading.
+A published table is a folder of Parquet files, split by one column if it is
+large. Parquet has no MERGE, so a keyed write reads the partitions that its rows
+touch, merges them, stores the result beside the table (``<table>_merged``) and then
+writes that copy over those partitions with Spark's partition overwrite. The
+copy does not depend on the table any more. So if a job dies while it overwrites, the next
+write to the table first repeats that step; merges are idempotent, so the job itself is simply run again.
+Readers should wait for the writing job to end.
+
+Patches for ids whose record has not arrived (tags, for example) wait in a table of
+their own, ``<table>_waiting``, and join their record when it comes, so no row
+ever moves between partitions.
 
 The scratch area for tables a job creates on its own comes from the session's
 ``spark.checkpoint.dir``, which on a cluster names a shared folder.
@@ -14,15 +20,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.types import StructType
 
-_VERSION_PREFIX = "_v"
+#: Tables beside a published one: merges on their way into it, and patches without a record.
+MERGED, WHOLE, WAITING = "_merged", "_whole", "_waiting"
+#: Marks a copy that has been written over its table.
+PUBLISHED = "_PUBLISHED"
+_DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 # --------------------------------------------------------------------------
@@ -35,14 +43,16 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when anything exists at ``path``."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 
 
-def path_exists_any(spark: SparkSession, path: str) -> bool:
-    """True when anything exists at ``path``."""
-    return _exists(spark, path)
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when the table at ``path`` holds files; one split by a column has none before its first row."""
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and any(s.getPath().getName()[0] not in "._" for s in fs.listStatus(p))
 
 
 def _children(spark: SparkSession, path: str) -> list[str]:
@@ -75,56 +85,108 @@ def new_scratch_path(spark: SparkSession, name: str) -> str:
     return f"{scratch_root(spark)}/paxtrail-{uuid.uuid4().hex}/{name}"
 
 
+def stored_copy(df: DataFrame, name: str = "copy") -> DataFrame:
+    """Write ``df`` to the shared scratch folder and read it back.
+
+    Unlike a cache it outlives executors and the tables that ``df`` was read from.
+    """
+    path = new_scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # --------------------------------------------------------------------------
-# versioned tables
+# reading and publishing
 # --------------------------------------------------------------------------
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    out = []
-    for name in _children(spark, path):
-        if name.startswith(_VERSION_PREFIX) and name[len(_VERSION_PREFIX):].isdigit():
-            out.append(int(name[len(_VERSION_PREFIX):]))
-    return sorted(out)
+def partition_column(spark: SparkSession, path: str) -> str | None:
+    """The column that the table at ``path`` is split by, if any."""
+    return next((name.partition("=")[0] for name in _children(spark, path) if "=" in name), None)
 
 
-def current_version_path(spark: SparkSession, path: str) -> str | None:
-    """Folder of the newest committed version, or None for a table never written."""
-    for v in reversed(_versions(spark, path)):
-        vp = f"{path}/{_VERSION_PREFIX}{v:06d}"
-        if _exists(spark, f"{vp}/_SUCCESS"):
-            return vp
-    return None
+def partition_dir_name(col: str, value) -> str:
+    """Folder name of a partition value, as Spark writes it."""
+    if value is None:
+        return f"{col}={_DEFAULT_PARTITION}"
+    return f"{col}={value.isoformat() if hasattr(value, 'isoformat') else value}"
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read the current version of a published table.
+def read_table(spark: SparkSession, path: str, schema: StructType | None = None,
+               values: Sequence | None = None) -> DataFrame:
+    """Rows of the published table at ``path``, optionally of some partitions only.
 
-    A table that was never written reads as empty when ``schema`` is given.
+    With a ``schema`` a table that was never written reads as empty; without one
+    the columns are those of all files, as later jobs may have added some.
     """
-    vp = current_version_path(spark, path)
-    if vp is None:
+    if not table_exists(spark, path):
         if schema is None:
-            raise FileNotFoundError(f"no committed version of table {path}")
+            raise FileNotFoundError(f"no table at {path}")
         return spark.createDataFrame([], schema)
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(vp)
+    reader = spark.read.schema(schema) if schema is not None else spark.read.option("mergeSchema", "true")
+    rows = reader.parquet(path)
+    if values is not None:
+        col = F.col(partition_column(spark, path))
+        rows = rows.where(col.isin([v for v in values if v is not None]) | (col.isNull() & F.lit(None in values)))
+    return rows if schema is None else rows.select(*schema.fieldNames())
+
 
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The table at ``path`` with the patches that still wait for their record as stub rows."""
+    rows = read_table(spark, path)
+    if table_exists(spark, path + WAITING):
+        rows = rows.unionByName(read_table(spark, path + WAITING), allowMissingColumns=True)
+    return rows
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
-    """Commit ``df`` as the next version of the table at ``path``; returns its folder."""
-    spark = df.sparkSession
-    versions = _versions(spark, path)
-    nxt = (versions[-1] + 1) if versions else 1
-    vp = f"{path}/{_VERSION_PREFIX}{nxt:06d}"
-    w = df.write.mode("errorifexists")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(vp)
-    return vp
 
+def _overwrite(spark: SparkSession, path: str, kind: str, by: str | None) -> None:
+    """Write a stored copy over its partitions of the table, or over the whole table."""
+    rows = spark.read.parquet(path + kind)
+    writer = rows.write
+    if by in rows.columns:  # ranges, so that tasks write few partitions and a large one has many tasks
+        writer = rows.repartitionByRange(by, rows.columns[0]).write.partitionBy(by)
+    writer.mode("overwrite").option("partitionOverwriteMode", "static" if kind == WHOLE else "dynamic").parquet(path)
+    fs, marker = _fs(spark, f"{path}{kind}/{PUBLISHED}")
+    fs.create(marker).close()
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    return current_version_path(spark, path) is not None
+
+def finish_publishing(spark: SparkSession, path: str, by: str | None = None) -> None:
+    """Repeat the last overwrite of the table at ``path`` if it was interrupted."""
+    for kind in (MERGED, WHOLE):
+        if path_exists(spark, f"{path}{kind}/_SUCCESS") and not path_exists(spark, f"{path}{kind}/{PUBLISHED}"):
+            _overwrite(spark, path, kind, by or partition_column(spark, path))
+
+
+def publish(rows: DataFrame, path: str, by: str | None = None, whole: bool = False,
+            replaced: Sequence = ()) -> None:
+    """Replace the partitions that ``rows`` has, or the ``whole`` table.
+
+    ``rows`` may come from the table itself. Partitions named in ``replaced`` that
+    ``rows`` lacks are emptied.
+    """
+    spark, kind = rows.sparkSession, WHOLE if whole or not by else MERGED
+    finish_publishing(spark, path, by)
+    rows.write.mode("overwrite").parquet(path + kind)
+    _overwrite(spark, path, kind, by)
+    if by and replaced:
+        kept = partition_values(spark.read.schema(rows.schema).parquet(path + kind), by)
+        nothing = spark.createDataFrame([], rows.drop(by).schema)
+        for value in set(replaced) - kept:
+            if path_exists(spark, folder := f"{path}/{partition_dir_name(by, value)}"):
+                nothing.write.mode("overwrite").parquet(folder)
+
+
+def partition_values(rows: DataFrame, by: str) -> set:
+    """The partitions that ``rows`` belong to: days or key groups, bounded by the calendar."""
+    return {r[0] for r in rows.select(by).distinct().collect()}
+
+
+def write_table(rows: DataFrame, path: str, by: str | None = None) -> DataFrame:
+    """Replace the whole table at ``path`` with ``rows``, which do not come from it."""
+    if by:
+        publish(rows, path, by, whole=True)
+    else:
+        rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 # --------------------------------------------------------------------------
@@ -144,35 +206,17 @@ def replace_rows(target: DataFrame, rows: DataFrame, key: Sequence[str] | str =
         *target.columns, *[c for c in new.columns if c not in target.columns])
 
 
-# Largest patch or key set, in estimated bytes, that a merge broadcasts.
+#: Largest patch or key set, in estimated bytes, that a merge broadcasts.
 MERGE_BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def _width(dtype: T.DataType) -> int:
-    # rough bytes per value: strings and nested values dominate wide patches
-    if isinstance(dtype, (T.StringType, T.BinaryType)):
-        return 32
-    if isinstance(dtype, (T.ArrayType, T.MapType, T.StructType)):
-        return 64
-    return 8
-
-
 def bounded_broadcast(df: DataFrame, max_bytes: int = MERGE_BROADCAST_MAX_BYTES) -> DataFrame:
-    """Mark ``df`` for broadcast only when it is proven small.
+    """Mark ``df`` for broadcast if the planner's size estimate, an upper bound, is small.
 
-    The planner's size estimate settles it when it is within the budget;
-    otherwise a bounded row count decides, with the row bound taken from the
-    byte budget and the schema's estimated row width.
+    Otherwise it gets no hint, and adaptive execution decides by the real size.
     """
-    try:
-        est = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    except Exception:
-        est = None
-    if est is not None and est <= max_bytes:
-        return F.broadcast(df)
-    width = max(1, sum(_width(f.dataType) for f in df.schema.fields))
-    max_rows = max(1, max_bytes // width)
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def upsert_rows(target: DataFrame, patch: DataFrame, key: Sequence[str] | str = "id",
@@ -243,51 +287,66 @@ def merge_fill_missing(stored: DataFrame, batch: DataFrame, key: Sequence[str] |
 # sinks
 # --------------------------------------------------------------------------
 
-def _read_or_empty(spark: SparkSession, path: str, schema: StructType | None,
-                   rows: DataFrame) -> DataFrame:
-    # the stored table with its own columns, or an empty one shaped like the new rows
-    if table_exists(spark, path):
-        return read_table(spark, path, schema)
-    return spark.createDataFrame([], schema if schema is not None else rows.schema)
-
+Merge = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
-def replace_by_id(spark: SparkSession, path: str, rows: DataFrame, key: Sequence[str] | str = "id",
-                  schema: StructType | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace rows of the table at ``path`` by key and commit a new version.
 
-    Of a table with versions for each partition, only touched partitions change.
-    """
-    if not table_exists(spark, path) and (col := partition_column(spark, path)):
-        merge_partitions(spark, path, rows, key, col, replace_rows)
-        return read_published(spark, path)
-    target = _read_or_empty(spark, path, schema, rows)
-    merged = replace_rows(target, rows, key)
-    vp = write_table(merged, path, partition_by)
-    return spark.read.parquet(vp)
+def _write_by_key(spark: SparkSession, path: str, rows: DataFrame, key: Sequence[str] | str, merge: Merge,
+                  by: str | None, keeps_columns: bool) -> DataFrame:
+    """Merge ``rows`` into the table at ``path`` by ``key``; of a split table only touched partitions change."""
+    key = [key] if isinstance(key, str) else list(key)
+    finish_publishing(spark, path, by)
+    if not table_exists(spark, path):
+        write_table(rows.dropDuplicates(key), path, by)
+    elif (by := partition_column(spark, path)) is None:
+        publish(merge(read_table(spark, path), rows, key), path)
+    elif by in rows.columns:
+        _arrive(spark, path, rows, key, merge, by, keeps_columns)
+    else:
+        _patch(spark, path, stored_copy(rows, "patch"), key, merge, by)
+    return read_published(spark, path) if table_exists(spark, path) else rows.limit(0)
+
+
+def _arrive(spark: SparkSession, path: str, rows: DataFrame, key: list[str], merge: Merge, by: str,
+            keeps_columns: bool) -> None:
+    """Merge records, which name their partition, and whatever waited for them."""
+    waiting, found = path + WAITING, None
+    if table_exists(spark, waiting):
+        finish_publishing(spark, waiting)
+        found = stored_copy(read_table(spark, waiting).join(rows.select(*key), key, "left_semi"), "arrived")
+        found = None if found.isEmpty() else found
+    if found is not None and keeps_columns:
+        rows = upsert_rows(rows.dropDuplicates(key), found, key)
+    if not (values := partition_values(rows, by)):
+        return
+    publish(merge(read_table(spark, path, values=values), rows, key), path, by, replaced=values)
+    if found is not None:  # only now: if the job dies before this, its rerun finds them again
+        publish(read_table(spark, waiting).join(found.select(*key), key, "left_anti"), waiting)
+
+
+def _patch(spark: SparkSession, path: str, patch: DataFrame, key: list[str], merge: Merge, by: str) -> None:
+    """Merge columns of records that are stored in any partition; others wait."""
+    stored = read_table(spark, path).select(*key, by)
+    known = stored_copy(stored.join(bounded_broadcast(patch.select(*key)), key, "left_semi"), "known")
+    if values := partition_values(known, by):
+        ours = patch.join(known.select(*key), key, "left_semi")
+        publish(merge(read_table(spark, path, values=values), ours, key), path, by)
+    others = patch.join(known.select(*key), key, "left_anti")
+    if not others.isEmpty():
+        _write_by_key(spark, path + WAITING, others, key, merge, None, True)
 
 
-def upsert_by_id(spark: SparkSession, path: str, patch: DataFrame, key: Sequence[str] | str = "id",
-                 schema: StructType | None = None, null_overwrites: bool = False,
-                 partition_by: Sequence[str] = ()) -> DataFrame:
-    """Upsert a patch into the table at ``path`` and commit a new version.
-
-    Of a table with versions for each partition, only touched partitions change.
-    """
-    if not table_exists(spark, path) and (col := partition_column(spark, path)):
-        merge_partitions(spark, path, patch, key, col,
-                         lambda stored, rows, by: upsert_rows(stored, rows, by, null_overwrites))
-        return read_published(spark, path)
-    target = _read_or_empty(spark, path, schema, patch)
-    merged = upsert_rows(target, patch, key, null_overwrites)
-    vp = write_table(merged, path, partition_by)
-    return spark.read.parquet(vp)
+def replace_by_id(spark: SparkSession, path: str, rows: DataFrame, key: Sequence[str] | str = "id",
+                  partition_by: str | None = None) -> DataFrame:
+    """Replace rows of the table at ``path`` by key; a new table is split by ``partition_by``."""
+    return _write_by_key(spark, path, rows, key, replace_rows, partition_by, False)
 
 
-def overwrite_table(spark: SparkSession, path: str, rows: DataFrame,
-                    partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace a whole table with ``rows`` as a new version."""
-    vp = write_table(rows, path, partition_by)
-    return spark.read.parquet(vp)
+def upsert_by_id(spark: SparkSession, path: str, patch: DataFrame, key: Sequence[str] | str = "id",
+                 null_overwrites: bool = False, partition_by: str | None = None) -> DataFrame:
+    """Upsert a patch into the table at ``path``; a new table is split by ``partition_by``."""
+    def merge(stored: DataFrame, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        return upsert_rows(stored, rows, by, null_overwrites)
+    return _write_by_key(spark, path, patch, key, merge, partition_by, True)
 
 
 def append_period(rows: DataFrame, path: str, period_col: str) -> None:
@@ -322,184 +381,3 @@ def append_to_catalog(rows: DataFrame, table: str, path: str | None = None) -> N
 def export_jdbc(rows: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
     """Overwrite a relational table with ``rows`` over JDBC."""
     rows.write.mode("overwrite").jdbc(url, table, properties=properties or {})
-
-
-# --------------------------------------------------------------------------
-# partition-versioned tables
-# --------------------------------------------------------------------------
-#
-# A table keyed so that every key lives in exactly one partition (journeys by
-# the end of their key) can be merged partition by partition. Each partition folder
-# ``<col>=<value>`` holds committed versions ``v=<n>``; a version counts once
-# its ``_COMMITTED`` marker exists, and readers take each partition's newest
-# committed version. A merge rewrites only the partitions it touches; a crash
-# leaves either the old or the new version of each partition, and because the
-# merges are idempotent a rerun converges.
-
-_COMMITTED = "_COMMITTED"
-COMMIT_THREADS = 16
-_EMPTY = "_EMPTY"
-_DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-
-def partition_dir_name(col: str, value) -> str:
-    """Folder name of a partition value, as Spark writes it."""
-    if value is None:
-        return f"{col}={_DEFAULT_PARTITION}"
-    return f"{col}={value.isoformat() if hasattr(value, 'isoformat') else value}"
-
-
-def _glob_names(spark: SparkSession, pattern: str) -> list[tuple[str, str]]:
-    """(partition folder, version folder) names of every path matching ``pattern``."""
-    fs, p = _fs(spark, pattern)
-    found = fs.globStatus(p)
-    out = []
-    for st in (found or []):
-        version = st.getPath().getParent()
-        out.append((version.getParent().getName(), version.getName()))
-    return out
-
-
-def _committed(spark: SparkSession, path: str, col: str) -> dict[str, int]:
-    """Newest committed version number of every partition."""
-    best: dict[str, int] = {}
-    for part, version in _glob_names(spark, f"{path}/{col}=*/v=*/{_COMMITTED}"):
-        if version[2:].isdigit():
-            best[part] = max(best.get(part, 0), int(version[2:]))
-    return best
-
-
-def _current_leaves(spark: SparkSession, path: str, col: str, values: Sequence | None = None) -> list[str]:
-    """Folders with the current rows of all partitions, or of some."""
-    wanted = None if values is None else {partition_dir_name(col, v) for v in values}
-    current = _committed(spark, path, col)
-    empty = {(p, v) for p, v in _glob_names(spark, f"{path}/{col}=*/v=*/{_EMPTY}")}
-    return [f"{path}/{part}/v={n}" for part, n in sorted(current.items())
-            if (wanted is None or part in wanted) and (part, f"v={n}") not in empty]
-
-
-def partition_column(spark: SparkSession, path: str) -> str | None:
-    """The column that a partition-versioned table is split by; None for other tables."""
-    found = _glob_names(spark, f"{path}/*=*/v=*/{_COMMITTED}")
-    return found[0][0].partition("=")[0] if found else None
-
-
-def stored_schema(spark: SparkSession, path: str, col: str, schema: StructType,
-                  values: Sequence | None = None) -> StructType:
-    """``schema`` and the columns that later jobs added to the stored partitions."""
-    leaves = _current_leaves(spark, path, col, values)
-    if not leaves:
-        return schema
-    found = spark.read.option("mergeSchema", "true").parquet(*leaves).schema
-    known = {*schema.fieldNames(), "v"}
-    return StructType([*schema.fields, *[f for f in found.fields if f.name not in known]])
-
-
-def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of a published table with all its columns, whatever its layout."""
-    if table_exists(spark, path):
-        return read_table(spark, path)
-    col = partition_column(spark, path)
-    if col is None:
-        return spark.read.parquet(path)
-    leaves = _current_leaves(spark, path, col)
-    return spark.read.option("basePath", path).option("mergeSchema", "true").parquet(*leaves).drop("v")
-
-
-def read_partitioned(spark: SparkSession, path: str, col: str, schema: StructType,
-                     values: Sequence | None = None) -> DataFrame:
-    """Current rows of a partition-versioned table, optionally of some partitions only.
-
-    ``schema`` lists the data columns and the partition column. Two listings
-    find every partition's newest committed version, whatever the count of
-    partitions.
-    """
-    leaves = _current_leaves(spark, path, col, values)
-    if not leaves:
-        return spark.createDataFrame([], schema)
-    full = StructType(list(schema.fields) + [T.StructField("v", T.IntegerType())])
-    return (spark.read.schema(full).option("basePath", path).parquet(*leaves)
-            .select(*schema.fieldNames()))
-
-
-def write_partitions(df: DataFrame, path: str, col: str, replace_all: bool = False,
-                     order_col: str = "id", replaced: Sequence = ()) -> list[str]:
-    """Commit the partitions present in ``df`` as their next versions.
-
-    Every partition in ``df`` is replaced whole; others keep their current
-    version, unless ``replace_all``, which commits an empty version for every
-    stored partition that ``df`` lacks, or ``replaced``, which names the
-    partitions to empty in that case. Rows are range-partitioned on
-    (partition column, ``order_col``) before the write, so each task writes
-    few partitions and a partition holding a third of the rows still spreads
-    over many tasks. Returns the partition folders written.
-    """
-    spark = df.sparkSession
-    staging = f"{path}/_staging/{uuid.uuid4().hex}"
-    (df.repartitionByRange(col, order_col).write.mode("errorifexists")
-     .partitionBy(col).parquet(staging))
-    jvm = spark.sparkContext._jvm
-    Path = jvm.org.apache.hadoop.fs.Path
-    current = _committed(spark, path, col)
-    sfs, pattern = _fs(spark, f"{staging}/{col}=*")
-    staged = sorted(st.getPath().getName() for st in (sfs.globStatus(pattern) or []))
-    fs, _ = _fs(spark, path)
-
-    def commit(name: str) -> str:
-        nxt = current.get(name, 0) + 1
-        fs.mkdirs(Path(f"{path}/{name}"))
-        if not fs.rename(Path(f"{staging}/{name}"), Path(f"{path}/{name}/v={nxt}")):
-            raise RuntimeError(f"could not commit partition {path}/{name}")
-        fs.create(Path(f"{path}/{name}/v={nxt}/{_COMMITTED}")).close()
-        return name
-
-    def empty(name: str) -> None:
-        folder = f"{path}/{name}/v={current[name] + 1}"
-        fs.mkdirs(Path(folder))
-        fs.create(Path(f"{folder}/{_EMPTY}")).close()
-        fs.create(Path(f"{folder}/{_COMMITTED}")).close()
-
-    # partition commits are independent file-system calls: run them side by side
-    with ThreadPoolExecutor(max_workers=COMMIT_THREADS) as pool:
-        written = list(pool.map(commit, staged))
-        gone = set(current) if replace_all else {partition_dir_name(col, v) for v in replaced} & set(current)
-        list(pool.map(empty, sorted(gone - set(written))))
-    fs.delete(Path(staging), True)  # the emptied staging folder this call created
-    return written
-
-
-def merge_partitions(spark: SparkSession, path: str, rows: DataFrame, key: Sequence[str] | str, col: str,
-                     merge: Callable[[DataFrame, DataFrame, list[str]], DataFrame],
-                     schema: StructType | None = None) -> list[str]:
-    """Merge ``rows`` by ``key`` into the partitions that they touch; returns the folders written.
-
-    Rows with the partition column name their partitions (a key's copies always
-    share one, such as a record's ingest day). Rows without it, such as tags or
-    routes, go where their keys are stored; unknown keys wait as stubs in the
-    partition without a value, and move when their record arrives.
-    """
-    key = [key] if isinstance(key, str) else list(key)
-
-    def days(df: DataFrame) -> set:  # bounded by the calendar, not by the rows
-        return {r[0] for r in df.select(col).distinct().collect()}
-
-    if col in rows.columns:
-        schema = schema or rows.schema
-        values = days(rows)
-        if not values:
-            return []
-        waiting = read_partitioned(spark, path, col, schema, [None]).select(*key, col)
-        values |= days(waiting.join(rows.select(*key), key, "left_semi"))
-    else:
-        stored = read_published(spark, path)
-        schema = stored.schema
-        values = days(stored.select(*key, col).join(rows.select(*key), key, "left_semi")) | {None}
-    # columns that other jobs added, such as tags, stay
-    stored = read_partitioned(spark, path, col, stored_schema(spark, path, col, schema, values), values)
-    return write_partitions(merge(stored, rows, key), path, col, order_col=key[0], replaced=values)
-
-
-def upsert_partitions(spark: SparkSession, path: str, rows: DataFrame, key: Sequence[str] | str,
-                      col: str, schema: StructType) -> list[str]:
-    """Upsert ``rows``, which carry their partition column, into the table at ``path`` by ``key``."""
-    return merge_partitions(spark, path, rows.select(*schema.fieldNames()), key, col, upsert_rows, schema)

@@ -12,7 +12,7 @@ from paxtrail.plans import console, journeys, reports
 from paxtrail.plans.checkpoints import CheckpointLog
 from paxtrail.sources.feeds import scan_published
 from paxtrail.sources.schemas import STAGE_FEEDS, VOLUME_FEEDS
-from paxtrail.sources.tables import append_to_catalog, new_scratch_path, read_published, upsert_partitions, write_partitions
+from paxtrail.sources.tables import append_to_catalog, new_scratch_path, read_published, upsert_by_id, write_table
 from paxtrail.streaming import jobs
 from tests.helpers import raw_rows, rows_of
 
@@ -93,9 +93,9 @@ def test_catalog_rows_go_by_name(spark):
 
 def test_added_columns_survive_and_only_current_rows_are_read(spark):
     path = new_scratch_path(spark, "mirror")
-    write_partitions(spark.createDataFrame([("1", "x", "t", "d"), ("2", "y", None, "d")], "id string, a string, tags string, day string"), path, "day")
+    write_table(spark.createDataFrame([("1", "x", "t", "d"), ("2", "y", None, "d")], "id string, a string, tags string, day string"), path, "day")
     batch = spark.createDataFrame([("1", "z", "d"), ("3", "w", "d")], "id string, a string, day string")
-    upsert_partitions(spark, path, batch, "id", "day", batch.schema)
+    upsert_by_id(spark, path, batch)
     want = [("1", "z", "t"), ("2", "y", None), ("3", "w", None)]
     assert rows_of(read_published(spark, path).select("id", "a", "tags").collect()) == want
     assert rows_of(scan_published(spark, path, batch.schema).collect()) == [(i, a, "d") for i, a, _ in want]

@@ -1,10 +1,16 @@
-"""Keyed writes, merges and versioned tables."""
+"""Keyed writes, merges and published tables, also when a write dies half-way."""
 
 from __future__ import annotations
 
-from paxtrail.sources.tables import (current_version_path, merge_fill_missing, new_scratch_path,
-                                     read_table, replace_by_id, replace_rows, upsert_by_id,
-                                     upsert_rows, write_table, append_period)
+import datetime as dt
+import os
+
+import pytest
+from pyspark.sql import DataFrameWriter
+
+from paxtrail.sources import tables
+from paxtrail.sources.tables import (append_period, merge_fill_missing, new_scratch_path, publish, read_published,
+                                     read_table, replace_by_id, replace_rows, upsert_by_id, upsert_rows, write_table)
 from tests.helpers import rows_of
 
 
@@ -36,15 +42,13 @@ def test_merge_fill_missing_stored_values_win(spark):
     assert rows_of(merge_fill_missing(out, batch).collect()) == rows_of(out.collect())
 
 
-def test_versioned_table_commits_and_reads_latest(spark):
+def test_keyed_writes_to_a_plain_table(spark):
     path = new_scratch_path(spark, "t")
-    assert current_version_path(spark, path) is None
     assert read_table(spark, path, spark.createDataFrame([], "id string").schema).count() == 0
     write_table(spark.createDataFrame([("1",)], "id string"), path)
     replace_by_id(spark, path, spark.createDataFrame([("2",)], "id string"))
     out = upsert_by_id(spark, path, spark.createDataFrame([("2", "a")], "id string, tags string"))
     assert rows_of(out.collect()) == [("1", None), ("2", "a")]
-    assert current_version_path(spark, path).endswith("_v000003")
 
 
 def test_append_period_replaces_only_its_period(spark):
@@ -59,47 +63,105 @@ def test_append_period_replaces_only_its_period(spark):
     assert got == [("a", 2, "2024-03-02"), ("a", 3, "2024-03-01")]
 
 
-def test_partitioned_table_rewrites_only_touched_partitions(spark):
-    import datetime as dt
-    from paxtrail.sources.tables import read_partitioned, write_partitions
-    schema = spark.createDataFrame([], "id string, v2 string, day date").schema
+D1, D2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+
+
+def _files(path: str, day: str) -> set[str]:
+    return {f for f in os.listdir(f"{path.removeprefix('file:')}/day={day}") if f.endswith(".parquet")}
+
+
+def test_a_split_table_rewrites_only_touched_partitions(spark):
+    schema = spark.createDataFrame([], "id string, v string, day date").schema
     path = new_scratch_path(spark, "parts")
-    d1, d2, d3 = dt.date(2024, 1, 1), dt.date(2024, 1, 2), None
-    first = spark.createDataFrame([("a", "x", d1), ("b", "y", d2), ("c", "z", d3)], schema)
-    assert sorted(write_partitions(first, path, "day", replace_all=True)) == sorted(
-        ["day=2024-01-01", "day=2024-01-02", "day=__HIVE_DEFAULT_PARTITION__"])
-    # rewrite one partition only; the others keep their version
-    write_partitions(spark.createDataFrame([("a", "x2", d1), ("d", "w", d1)], schema), path, "day")
-    got = rows_of(read_partitioned(spark, path, "day", schema).collect())
-    assert got == [("a", "x2", "2024-01-01"), ("b", "y", "2024-01-02"), ("c", "z", None),
-                   ("d", "w", "2024-01-01")]
-    only = rows_of(read_partitioned(spark, path, "day", schema, [d2]).collect())
-    assert only == [("b", "y", "2024-01-02")]
-    # a full replacement empties partitions it does not carry
-    write_partitions(spark.createDataFrame([("e", "q", d2)], schema), path, "day", replace_all=True)
-    assert rows_of(read_partitioned(spark, path, "day", schema).collect()) == [("e", "q", "2024-01-02")]
-    assert read_partitioned(spark, new_scratch_path(spark, "none"), "day", schema).count() == 0
-
-
-def test_patches_reach_a_table_split_by_day(spark):
-    import datetime as dt
-    from paxtrail.sources.tables import read_published, upsert_partitions
+    write_table(spark.createDataFrame([("a", "x", D1), ("b", "y", D2), ("c", "z", None)], schema), path, "day")
+    before = _files(path, D2)
+    publish(spark.createDataFrame([("a", "x2", D1), ("d", "w", D1)], schema), path, "day")
+    assert rows_of(read_table(spark, path, schema).collect()) == [
+        ("a", "x2", "2024-01-01"), ("b", "y", "2024-01-02"), ("c", "z", None), ("d", "w", "2024-01-01")]
+    assert _files(path, D2) == before
+    assert rows_of(read_table(spark, path, schema, [D2, None]).collect()) == [("b", "y", "2024-01-02"), ("c", "z", None)]
+    publish(spark.createDataFrame([("a", "x3", D1)], schema), path, "day", replaced=[D1, D2])  # empties the second day
+    assert rows_of(read_table(spark, path, schema).collect()) == [("a", "x3", "2024-01-01"), ("c", "z", None)]
+    write_table(spark.createDataFrame([("e", "q", D2)], schema), path, "day")
+    assert rows_of(read_table(spark, path, schema).collect()) == [("e", "q", "2024-01-02")]
+
+
+@pytest.fixture
+def mirror(spark):
+    """A made-up mirror split by day, with tags for one of its two records and for a third that has not arrived."""
     path = new_scratch_path(spark, "mirror")
-    schema = spark.createDataFrame([], "id string, a string, day date").schema
-    d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
-
-    def arrive(*rows):
-        return upsert_partitions(spark, path, spark.createDataFrame(rows, schema), "id", "day", schema)
-
-    arrive(("1", "x", d1), ("2", "y", d2))
-    patch = spark.createDataFrame([("1", "t1"), ("3", "t3")], "id string, tags string")
-    for _ in range(2):  # the second time changes nothing
-        out = upsert_by_id(spark, path, patch)
-        assert rows_of(out.select("id", "a", "tags", "day").collect()) == [
-            ("1", "x", "t1", "2024-01-01"), ("2", "y", None, "2024-01-02"), ("3", None, "t3", None)]
-    # the record of the stub arrives: it moves to its day, keeps its tag, and no other day is written
-    assert arrive(("3", "z", d2)) == ["day=2024-01-02"]
-    assert rows_of(read_published(spark, path).select("id", "a", "tags", "day").collect()) == [
-        ("1", "x", "t1", "2024-01-01"), ("2", "y", None, "2024-01-02"), ("3", "z", "t3", "2024-01-02")]
-    replace_by_id(spark, path, spark.createDataFrame([("2", "w", d2)], schema))
-    assert ("2", "w", None, "2024-01-02") in rows_of(read_published(spark, path).select("id", "a", "tags", "day").collect())
+    upsert_by_id(spark, path, spark.createDataFrame([("1", "x", D1), ("2", "y", D2)], MIRROR), partition_by="day")
+    upsert_by_id(spark, path, spark.createDataFrame([("1", "t1"), ("3", "t3")], "id string, tags string"))
+    return path
+
+
+MIRROR = "id string, a string, day date"
+
+
+def _held(spark, path):
+    return rows_of(read_published(spark, path).select("id", "a", "tags", "day").collect())
+
+
+def test_patches_reach_a_table_split_by_day(spark, mirror):
+    day = _files(mirror, D2)
+    upsert_by_id(spark, mirror, spark.createDataFrame([("1", "t1"), ("3", "t3")], "id string, tags string"))
+    assert _held(spark, mirror) == [("1", "x", "t1", "2024-01-01"), ("2", "y", None, "2024-01-02"), ("3", None, "t3", None)]
+    assert _files(mirror, D2) == day  # a patch to one day leaves the others alone
+    day = _files(mirror, D1)
+    upsert_by_id(spark, mirror, spark.createDataFrame([("3", "z", D2)], MIRROR))  # the record arrives and takes its tag
+    assert _held(spark, mirror) == [("1", "x", "t1", "2024-01-01"), ("2", "y", None, "2024-01-02"), ("3", "z", "t3", "2024-01-02")]
+    assert _files(mirror, D1) == day
+    replace_by_id(spark, mirror, spark.createDataFrame([("2", "w", D2)], MIRROR))
+    assert ("2", "w", None, "2024-01-02") in _held(spark, mirror)
+
+
+@pytest.mark.parametrize("step", range(6))
+def test_a_rerun_after_a_crash_leaves_one_row_for_each_id(spark, mirror, monkeypatch, step):
+    """The write dies before or after each of its stores and overwrites, and is then run again."""
+    batch = spark.createDataFrame([("3", "z", D2), ("1", "x", D1)], MIRROR)
+    seen = iter(range(100))
+
+    def dying(write):
+        def call(self, path, *args, **kwargs):
+            now = next(seen)
+            if step == 2 * now:
+                raise InterruptedError(path)
+            write(self, path, *args, **kwargs)
+            if step == 2 * now + 1:
+                raise InterruptedError(path)
+        return call
+
+    with monkeypatch.context() as m:
+        m.setattr(DataFrameWriter, "parquet", dying(DataFrameWriter.parquet))
+        with pytest.raises(InterruptedError):
+            upsert_by_id(spark, mirror, batch)
+    upsert_by_id(spark, mirror, batch)
+    assert _held(spark, mirror) == [("1", "x", "t1", "2024-01-01"), ("2", "y", None, "2024-01-02"), ("3", "z", "t3", "2024-01-02")]
+
+
+def test_an_interrupted_overwrite_is_repeated_from_the_stored_copy(spark, mirror, monkeypatch):
+    before = _held(spark, mirror)
+
+    def lost(spark, path, kind, by):
+        """Spark clears the partitions, then the job dies."""
+        empty = spark.read.parquet(path + kind).drop("day").limit(0)
+        empty.write.mode("overwrite").parquet(f"{path}/day={D1}")
+        raise InterruptedError(path)
+
+    with monkeypatch.context() as m:
+        m.setattr(tables, "_overwrite", lost)
+        with pytest.raises(InterruptedError):
+            upsert_by_id(spark, mirror, spark.createDataFrame([("1", "new", D1)], MIRROR))
+    assert len(_held(spark, mirror)) == len(before) - 1
+    upsert_by_id(spark, mirror, spark.createDataFrame([("2", "y", D2)], MIRROR))  # any next write mends it
+    assert _held(spark, mirror) == [("1", "new", "t1", "2024-01-01"), *before[1:]]
+
+
+def test_a_split_table_may_start_without_rows(spark):
+    path = new_scratch_path(spark, "empty")
+    nothing = spark.createDataFrame([], MIRROR)
+    for _ in range(2):
+        assert upsert_by_id(spark, path, nothing, partition_by="day").columns == ["id", "a", "day"]
+    assert read_table(spark, path, nothing.schema, [D1]).count() == 0
+    upsert_by_id(spark, path, spark.createDataFrame([("1", "x", D1)], MIRROR), partition_by="day")
+    assert rows_of(read_table(spark, path).collect()) == [("1", "x", "2024-01-01")]
