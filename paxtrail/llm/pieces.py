@@ -33,17 +33,23 @@ BLANK = "▁"
 #: Letters or other signs, with the blanks before them.
 _WORD = regex.compile(rf"{BLANK}*+(?:\p{{L}}++|[^\p{{L}}{BLANK}]++)|{BLANK}++")
 #: Distinct words a worker remembers before it starts afresh, and the longest of them.
-REMEMBERED, LONGEST = 400_000, 64
+REMEMBERED, LONGEST = 150_000, 64
 _UNKNOWN = -1
 
 
+@functools.lru_cache(2)
+def library(path: str):
+    """The SentencePiece library's own processor for a model file."""
+    from sentencepiece import SentencePieceProcessor
+
+    return SentencePieceProcessor(model_file=path)
+
+
 class Pieces:
     """Encodes and decodes by one model file."""
 
     def __init__(self, path: str):
-        from sentencepiece import SentencePieceProcessor
-
-        self.model = by = SentencePieceProcessor(model_file=path)
+        self.model = by = library(path)
         ids = range(by.get_piece_size())
         plain = [i for i in ids if not (by.is_control(i) or by.is_unknown(i) or by.is_byte(i) or by.is_unused(i))]
         self.bytes = [by.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
@@ -69,7 +75,7 @@ class Pieces:
                         self.irregular.add(i)
         self.automaton.make_automaton()
         self.joined = {pair: i for i, pair in self.parts.items()}
-        self.follows = functools.lru_cache(1 << 19)(self._follows)
+        self.follows = functools.lru_cache(1 << 17)(self._follows)
         self.known: dict[str, bytes] = {}
 
     def merged(self, text: str) -> tuple[list[int], tuple[int, int] | None]:
@@ -162,9 +168,9 @@ def encode(text: Column, model: str) -> Column:
 
 
 def decode(packed: Column, model: str) -> Column:
-    """The text that packed ids stand for, as the model's own library states it; NULL has none."""
+    """The text that packed ids stand for, as the model's own library states it; NULL stands for none."""
     @F.arrow_udf("string")
     def text(lists: pa.Array) -> pa.Array:
-        by = pieces(model).model
-        return pa.array([by.decode(np.frombuffer(x.as_py() or b"", "<u4").tolist()) for x in lists], pa.string())
-    return text(packed)
+        by = library(model)
+        return pa.array([by.decode(np.frombuffer(x.as_py(), "<u4").tolist()) for x in lists], pa.string())
+    return text(F.coalesce(packed, F.lit(b"")))  # a built-in step between, so that Spark encodes once for all uses
