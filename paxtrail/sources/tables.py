@@ -130,6 +130,15 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None,
     return rows if schema is None else rows.select(*schema.fieldNames())
 
 
+def _stored_rows(spark: SparkSession, path: str, by: str, values: set, like: DataFrame) -> DataFrame:
+    """Rows of some partitions; only their folders are listed and opened. Without any, no rows shaped ``like`` others."""
+    folders = [f for v in values if path_exists(spark, f := f"{path}/{partition_dir_name(by, v)}")]
+    if not folders:
+        return like.limit(0)
+    rows = spark.read.option("mergeSchema", "true").option("basePath", path).parquet(*folders)
+    return rows.withColumn(by, F.col(by).cast(like.schema[by].dataType))
+
+
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The table at ``path`` with the patches that still wait for their record as stub rows."""
     rows = read_table(spark, path)
@@ -291,7 +300,7 @@ Merge = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
 
 def _write_by_key(spark: SparkSession, path: str, rows: DataFrame, key: Sequence[str] | str, merge: Merge,
-                  by: str | None, keeps_columns: bool) -> DataFrame:
+                  by: str | None, keeps_columns: bool, read_back: bool = True) -> DataFrame | None:
     """Merge ``rows`` into the table at ``path`` by ``key``; of a split table only touched partitions change."""
     key = [key] if isinstance(key, str) else list(key)
     finish_publishing(spark, path, by)
@@ -303,7 +312,8 @@ def _write_by_key(spark: SparkSession, path: str, rows: DataFrame, key: Sequence
         _arrive(spark, path, rows, key, merge, by, keeps_columns)
     else:
         _patch(spark, path, stored_copy(rows, "patch"), key, merge, by)
-    return read_published(spark, path) if table_exists(spark, path) else rows.limit(0)
+    if read_back:
+        return read_published(spark, path) if table_exists(spark, path) else rows.limit(0)
 
 
 def _arrive(spark: SparkSession, path: str, rows: DataFrame, key: list[str], merge: Merge, by: str,
@@ -318,7 +328,7 @@ def _arrive(spark: SparkSession, path: str, rows: DataFrame, key: list[str], mer
         rows = upsert_rows(rows.dropDuplicates(key), found, key)
     if not (values := partition_values(rows, by)):
         return
-    publish(merge(read_table(spark, path, values=values), rows, key), path, by, replaced=values)
+    publish(merge(_stored_rows(spark, path, by, values, rows), rows, key), path, by, replaced=values)
     if found is not None:  # only now: if the job dies before this, its rerun finds them again
         publish(read_table(spark, waiting).join(found.select(*key), key, "left_anti"), waiting)
 
@@ -329,7 +339,7 @@ def _patch(spark: SparkSession, path: str, patch: DataFrame, key: list[str], mer
     known = stored_copy(stored.join(bounded_broadcast(patch.select(*key)), key, "left_semi"), "known")
     if values := partition_values(known, by):
         ours = patch.join(known.select(*key), key, "left_semi")
-        publish(merge(read_table(spark, path, values=values), ours, key), path, by)
+        publish(merge(_stored_rows(spark, path, by, values, known), ours, key), path, by)
     others = patch.join(known.select(*key), key, "left_anti")
     if not others.isEmpty():
         _write_by_key(spark, path + WAITING, others, key, merge, None, True)
@@ -342,11 +352,14 @@ def replace_by_id(spark: SparkSession, path: str, rows: DataFrame, key: Sequence
 
 
 def upsert_by_id(spark: SparkSession, path: str, patch: DataFrame, key: Sequence[str] | str = "id",
-                 null_overwrites: bool = False, partition_by: str | None = None) -> DataFrame:
-    """Upsert a patch into the table at ``path``; a new table is split by ``partition_by``."""
+                 null_overwrites: bool = False, partition_by: str | None = None, read_back: bool = True) -> DataFrame | None:
+    """Upsert a patch into the table at ``path``; a new table is split by ``partition_by``.
+
+    Returns the table, unless ``read_back`` is off: finding its columns opens all its files.
+    """
     def merge(stored: DataFrame, rows: DataFrame, by: Sequence[str]) -> DataFrame:
         return upsert_rows(stored, rows, by, null_overwrites)
-    return _write_by_key(spark, path, patch, key, merge, partition_by, True)
+    return _write_by_key(spark, path, patch, key, merge, partition_by, True, read_back)
 
 
 def append_period(rows: DataFrame, path: str, period_col: str) -> None:
