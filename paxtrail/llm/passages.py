@@ -10,7 +10,7 @@ occurs again, in another run or in the same one, can hold a repeat. Those go to
 distinct run of a group of documents once. A shard sorts the suffixes of runs that
 share a gram but differ by induction, finds common prefixes of neighbours, and keeps the first place of
 each string. A gram that very many groups hold is split: its strings travel one by one,
-by their own hash.
+by their own hash. Whatever hashes call equal is then compared byte by byte.
 
 NULL and empty texts have no bytes. Rows with the same id count in the order of
 their texts, rows without an id after all others. An empty table stays empty.
@@ -83,20 +83,50 @@ def runs(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return tuple(map(np.concatenate, zip(*found))) if found else tuple(np.zeros(0, t) for t in (np.uint64, np.int64, np.int64, bool))
 
 
+def _portions(size: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Neighbouring parts with about ``PART`` bytes together; where each begins and each byte's place in its part.
+
+    Work that needs several numbers for each byte goes portion by portion, so its memory is bounded.
+    """
+    ends = np.cumsum(size)
+    if len(ends):
+        edges = np.unique(np.concatenate([[0], np.searchsorted(ends, np.arange(PART, ends[-1], PART)), [len(ends)]]))
+        for a, b in zip(edges[:-1], edges[1:]):
+            begins = ends[a:b] - size[a:b] - (ends[a] - size[a])
+            yield slice(a, b), begins, np.arange(begins[-1] + size[b - 1]) - np.repeat(begins, size[a:b])
+
+
 def slices(data: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
     """The parts of ``data`` that begin at ``first``, end to end."""
-    ends = np.cumsum(size)
-    return data[np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - (ends - size), size)]
+    out = [data[place + np.repeat(first[rows], size[rows])] for rows, _, place in _portions(size)]
+    return np.concatenate(out) if out else data[:0]
 
 
 def _string_hashes(data: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
     """A hash of each of the parts of ``data``."""
-    if not len(first):
-        return np.zeros(0, np.uint64)
-    begins = np.cumsum(size) - size
-    place = np.arange(size.sum()) - np.repeat(begins, size)
-    letters = mix(slices(data, first, size).astype(np.uint64) + (place.astype(np.uint64) << np.uint64(8)) + np.uint64(1))
-    return mix(np.add.reduceat(letters, begins))
+    out = np.zeros(len(first), np.uint64)
+    for rows, begins, place in _portions(size):
+        letters = data[place + np.repeat(first[rows], size[rows])].astype(np.uint64)
+        letters += (place.astype(np.uint64) << np.uint64(8)) + np.uint64(1)
+        out[rows] = np.add.reduceat(mix(letters), begins)
+    return mix(out)
+
+
+def first_copies(data: np.ndarray, first: np.ndarray, size: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which parts of ``data`` are no copy of an earlier one.
+
+    Parts with equal hashes are compared byte by byte with the first of them. One that
+    differs from it counts as new, so an accidental hash never makes a copy.
+    """
+    _, own, same = np.unique(hashes, return_index=True, return_inverse=True)
+    own = own[same]
+    new = (own == np.arange(len(hashes))) | (size != size[own])
+    rest = np.flatnonzero(~new)
+    for rows, begins, place in _portions(size[rest]):
+        one = rest[rows]
+        differs = data[place + np.repeat(first[one], size[one])] != data[place + np.repeat(first[own[one]], size[one])]
+        new[one] = np.logical_or.reduceat(differs, begins)
+    return new
 
 
 def _packed(*columns: np.ndarray) -> bytes:
@@ -159,8 +189,7 @@ def _candidates(shards: int):
         gram, first, size = (np.repeat(x, np.where(split, size, 1)) for x in (gram, first, size))
         first, size = first + nth, np.where(one, 1, size)
         content = _string_hashes(data, first, size + LENGTH - 1)
-        _, own, same = np.unique(content, return_index=True, return_inverse=True)
-        new = own[same] == np.arange(len(content))
+        new = first_copies(data, first, size + LENGTH - 1, content)
         text = np.searchsorted(starts, first, "right") - 1
         ids = np.asarray(docs["doc_id"])[text]
         route = np.where(one, content, gram >> np.uint64(1))
@@ -221,18 +250,19 @@ def _undecided(places: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.nd
     size = places[:, 3] + LENGTH - 1
     begins = np.cumsum(size) - size
     order = np.lexsort((places[:, 2], places[:, 1]))
-    _, first = np.unique(_string_hashes(texts, begins, size)[order], return_index=True)
     distinct = np.zeros(len(places), bool)
-    distinct[order[first]] = True
+    distinct[order] = first_copies(texts, begins[order], size[order], _string_hashes(texts, begins, size)[order])
     own = np.flatnonzero(distinct)
     _, gram, runs_ = np.unique(places[own, 4], return_inverse=True, return_counts=True)
     shared = runs_[gram] > 1
     alone = own[~shared]
-    run = np.repeat(alone, places[alone, 3])
-    nth = np.arange(len(run)) - np.repeat(np.cumsum(places[alone, 3]) - places[alone, 3], places[alone, 3])
-    words = np.ndarray((len(texts) - 7,), "<u8", np.ascontiguousarray(texts), 0, (1,))[begins[run] + nth]
-    _, at, times = np.unique(mix(words + mix(run.astype(np.uint64))), return_index=True, return_counts=True)
-    return np.union1d(own[shared], run[at[times > 1]]), np.flatnonzero(~distinct)
+    words = np.ndarray((len(texts) - 7,), "<u8", np.ascontiguousarray(texts), 0, (1,))
+    open_ = [own[shared]]
+    for rows, _, nth in _portions(places[alone, 3]):
+        run = np.repeat(alone[rows], places[alone[rows], 3])
+        _, at, times = np.unique(mix(words[begins[run] + nth] + mix(run.astype(np.uint64))), return_index=True, return_counts=True)
+        open_.append(run[at[times > 1]])
+    return np.unique(np.concatenate(open_)), np.flatnonzero(~distinct)
 
 
 def _shard(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
@@ -246,10 +276,13 @@ def _shard(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
     found, places, text = np.concatenate(copies), np.concatenate(fresh), np.concatenate(texts)
     if len(places):
         open_, whole = _undecided(places, text)
-        found = np.concatenate([found, places[whole, :4]])
-        if len(open_):
-            size = places[:, 3] + LENGTH - 1
-            found = np.concatenate([found, covered(places[open_, :4], slices(text, (np.cumsum(size) - size)[open_], size[open_]))])
+        size = places[:, 3] + LENGTH - 1
+        begins = np.cumsum(size) - size
+        # Runs with different grams share no string, so each suffix array holds about PART bytes.
+        _, gram = np.unique(places[open_, 4], return_inverse=True)
+        bucket = np.cumsum(np.bincount(gram, size[open_]).astype(np.int64)) // PART
+        arrays = [covered(places[open_[rows], :4], slices(text, begins[open_[rows]], size[open_[rows]])) for _, rows in _by_bucket(bucket[gram])]
+        found = np.concatenate([found, places[whole, :4], *arrays])
     out = [(group, found[rows, 1:].tobytes()) for group, rows in _by_bucket(found[:, 0])]
     return pa.table([pa.array([r[0] for r in out], pa.int64()), pa.array([r[1] for r in out], pa.binary())], ["part", "gone"])
 
@@ -265,16 +298,19 @@ def _without(key: tuple[pa.Scalar, ...], docs: pa.Table, gone: pa.Table) -> pa.T
         first = spans[:, 1]
         np.add.at(change, first, 1)
         np.add.at(change, first + spans[:, 2] + LENGTH - 1, -1)
-    removed = np.cumsum(change[:-1]) > 0
-    total = np.append(0, np.cumsum(~removed))
+    removed = np.cumsum(change, out=change)[:-1] > 0
+    total = np.zeros(len(data) + 1, np.int32)  # a group's texts fit in one Arrow column of 2 GB
+    np.cumsum(~removed, out=total[1:])
     edge = removed.copy()
     edge[1:] &= ~removed[:-1]
     inner = starts[:-1][starts[:-1] < len(data)]
     edge[inner] = removed[inner]
-    spans_before = np.append(0, np.cumsum(edge))
-    at = total[starts]
+    spans_before = change  # no longer needed otherwise
+    spans_before[0] = 0
+    np.cumsum(edge, out=spans_before[1:])
+    at = total[starts].astype(np.int64)
     return pa.table([
-        docs["doc_id"], pa.array(np.diff(starts)), pa.array(np.diff(starts) - np.diff(at)), pa.array(np.diff(spans_before[starts])),
+        docs["doc_id"], pa.array(np.diff(starts)), pa.array(np.diff(starts) - np.diff(at)), pa.array(np.diff(spans_before[starts]).astype(np.int64)),
         pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(at), pa.py_buffer(data[~removed])]).cast(pa.binary()),
     ], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 

@@ -3,9 +3,11 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from paxtrail.llm.passages import LENGTH, drop_repeated
+from paxtrail.llm import passages as module
+from paxtrail.llm.passages import LENGTH, drop_repeated, first_copies
 from paxtrail.llm.suffixes import common_prefixes, suffix_order
 from tests.llm.conftest import odd_rows
 
@@ -50,6 +52,35 @@ def test_short_periodic_texts_repeat_within_themselves(spark):
     assert got == expected(rows)
 
 
+def test_equal_hashes_do_not_make_copies():
+    data = np.frombuffer(b"abcabcabdabcdabd", np.uint8)
+    first, size = np.array([0, 3, 6, 9, 13]), np.array([3, 3, 3, 4, 3])
+    assert first_copies(data, first, size, np.zeros(5, np.uint64)).tolist() == [True, False, True, True, True]
+
+
+@pytest.mark.parametrize("part", [200, 5000])
+def test_shards_in_small_portions_find_the_same(part, monkeypatch):
+    """Two groups of random texts with shared passages, without Spark."""
+    rng = random.Random(part)
+    shared = ["".join(rng.choice("abc ") for _ in range(n)) for n in (120, 300, 900)]
+    rows = [(i, "".join(rng.choice("abc ") for _ in range(rng.randint(0, 90))) + rng.choice(shared)[rng.randint(0, 20):] + str(i)) for i in range(60)]
+
+    def removed():
+        blocks = [[r for r in rows if r[0] % 2 == g] for g in (0, 1)]
+        tables = [pa.table({"doc_id": [r[0] for r in b], "text": [r[1] for r in b]}) for b in blocks]
+        grams = pa.concat_tables([module._grams(1)((pa.scalar(g),), t) for g, t in enumerate(tables)])
+        known = module._repeated(64)((pa.scalar(0),), grams)
+        runs = pa.concat_tables([module._candidates(1)((pa.scalar(g),), t, known.filter(pa.array([p == g for p in known["part"].to_pylist()])))
+                                 for g, t in enumerate(tables)])
+        gone = module._shard((pa.scalar(0),), runs)
+        found = [module._without((pa.scalar(g),), t, gone.filter(pa.array([p == g for p in gone["part"].to_pylist()]))) for g, t in enumerate(tables)]
+        return {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept"]) for t in found for r in t.to_pylist()}
+
+    whole = removed()
+    monkeypatch.setattr(module, "PART", part)
+    assert removed() == whole == expected(rows)
+
+
 def test_no_documents(no_docs):
     assert drop_repeated(no_docs).count() == 0
 
