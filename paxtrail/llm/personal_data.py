@@ -50,7 +50,11 @@ _DIGITS = {w: str(i) for i, w in enumerate("zero one two three four five six sev
 _WORD = "(?:" + "|".join(_DIGITS) + ")"
 _OPEN, _CLOSE = r"\s{0,3}[\[({<]\s{0,3}", r"\s{0,3}[\])}>]\s{0,3}"
 # What follows a bare "at": names, then a spelled dot or one before a letter, so "at 10.30" is a time.
-_HOST = rf"[a-z0-9-]++(?:\.[a-z0-9-]++)*(?:\s{{1,3}}dot\s|{_OPEN}dot{_CLOSE}|\.[a-z])"
+_SPELLED = rf"[a-z0-9-]++(?:\.[a-z0-9-]++)*(?:\s{{1,3}}dot\s|{_OPEN}dot{_CLOSE})"
+_HOST = rf"(?:{_SPELLED}|[a-z0-9-]++\.[a-z])"
+_SPELLED_HOST = re.compile(_SPELLED, re.I)
+# "Read more at example.com" is prose; with plain dots, "mail" and a name must stand before "at".
+_CUE = re.compile(r"\be?-?mail(?:\s+address)?(?:\s+is|\s*:)?\s+(?!(?:us|me|him|her|them|you|it)$)[a-z0-9._%+-]{1,64}$", re.I)
 _DISGUISE = re.compile(
     rf"(?P<at>{_OPEN}at{_CLOSE}|(?<=[a-z0-9])\s{{1,3}}at\s{{1,3}}(?={_HOST}))"
     rf"|(?P<dot>{_OPEN}dot{_CLOSE}|(?<=[a-z0-9])\s{{1,3}}dot\s{{1,3}}(?=[a-z0-9]))"
@@ -92,6 +96,9 @@ def normalised(same: str) -> tuple[str, list[tuple[int, int, int, int]]]:
     """The text with signs and digits for words, and its parts: start and end there and in ``same``."""
     out, parts, at, size = [], [], 0, 0
     for m in _DISGUISE.finditer(same):
+        if m.lastgroup == "at" and m[0].strip().lower() == "at" and not (
+                _SPELLED_HOST.match(same, m.end()) or _CUE.search(same[max(0, m.start() - 100):m.start()])):
+            continue
         sign = {"at": "@", "dot": ".", "plus": "+"}.get(m.lastgroup) or "".join(_DIGITS[w] for w in re.findall(_WORD, m[0].lower()))
         for piece, start, end in ((same[at:m.start()], at, m.start()), (sign, m.start(), m.end())):
             if piece:

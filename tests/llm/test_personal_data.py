@@ -60,6 +60,13 @@ def test_clean_prose_has_none():
     assert spans("The train left at 10.30 and arrived at 5.45pm, at 3.5 times the price.") == []
 
 
+@pytest.mark.parametrize("text", [
+    "Visit us at example.com", "Read more at bbc.co.uk", "We met at noon.Then we left", "Please mail us at example.com today",
+])
+def test_places_and_sites_are_no_addresses(text):
+    assert spans(text) == []
+
+
 def test_long_runs_take_little_time():
     assert spans("1" * 300_000) == spans("a" * 300_000 + " @") == spans("+1" + " " * 300_000) == []
 
