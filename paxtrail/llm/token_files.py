@@ -106,5 +106,6 @@ def read(manifest: DataFrame) -> DataFrame:
                         ], ["doc_id", "start", "n_tokens", "ids"])
                         k = last
 
-    rows = manifest.repartition("name").mapInArrow(documents, "doc_id long, start long, n_tokens long, ids binary")
+    # A stated number of tasks, one for each pair of files, is not merged by adaptive execution.
+    rows = manifest.repartition(max(1, manifest.count())).mapInArrow(documents, "doc_id long, start long, n_tokens long, ids binary")
     return rows.withColumn("doc_id", F.nullif("doc_id", F.lit(LAST)))
