@@ -5,12 +5,14 @@ document with a smaller id or before in the same one. Matches stay within
 documents and are judged on the texts as they came.
 
 Equal strings have the same smallest 32-byte gram (by hash). So texts are read
-as runs of starts that share their smallest gram, and only runs whose gram
-occurs again, in another run or in the same one, can hold a repeat. Those go to shards by gram, each
-distinct run of a group of documents once. A shard sorts the suffixes of runs that
-share a gram but differ by induction, finds common prefixes of neighbours, and keeps the first place of
-each string. A gram that very many groups hold is split: its strings travel one by one,
-by their own hash. Whatever hashes call equal is then compared byte by byte.
+as runs of starts that share their smallest gram. First only digests of the runs travel, by
+gram: a run that an earlier document holds too goes whole, and its text is never sent.
+Only where different runs share a gram, or one run holds it twice, can there be other
+repeats. Each such run goes to a shard once, however many documents hold it. A shard sorts the
+suffixes of runs that share a gram by induction, finds common prefixes of neighbours, and
+keeps the first place of each string. A gram of very many different runs is split: its strings
+travel one by one, by their own hash. Texts are equal when their bytes or their 96-bit
+cryptographic digests are; a plain hash never decides.
 
 NULL and empty texts have no bytes. Rows with the same id count in the order of
 their texts, rows without an id after all others. An empty table stays empty.
@@ -19,6 +21,7 @@ their texts, rows without an id after all others. An empty table stays empty.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -31,12 +34,16 @@ from paxtrail.llm.suffixes import common_prefixes, suffix_order
 LENGTH, GRAM = 100, 32
 #: Most starts in a run.
 SPAN = LENGTH - GRAM + 1
-#: Bytes of text in a group of documents, on average; groups that may share a gram before it is split.
-GROUP, CROWD = 12 << 20, 64
+#: Bytes of text in a group of documents, on average; different runs that may share a gram before it is split.
+GROUP, CROWD = 12 << 20, 1 << 13
 #: Stands for a missing id.
 LAST = (1 << 63) - 1
 #: Texts are hashed in parts of so many bytes.
 PART = 1 << 20
+#: What becomes of a run: it is a copy of an earlier one, its text is compared, or its strings are, one by one.
+COPY, COMPARED, SPLIT = 1, 2, 3
+_CODES = mix(np.arange(1, 257, dtype=np.uint64))
+_BASE = 0x9E3779B97F4A7C15
 
 
 def _gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -103,13 +110,19 @@ def slices(data: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
 
 
 def _string_hashes(data: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """A hash of each of the parts of ``data``."""
+    """A hash of each of the parts of ``data``, which begin in ascending order and are as short as runs."""
     out = np.zeros(len(first), np.uint64)
-    for rows, begins, place in _portions(size):
-        letters = data[place + np.repeat(first[rows], size[rows])].astype(np.uint64)
-        letters += (place.astype(np.uint64) << np.uint64(8)) + np.uint64(1)
-        out[rows] = np.add.reduceat(mix(letters), begins)
-    return mix(out)
+    longest = int(size.max(initial=0))
+    powers = np.cumprod(np.full(min(PART, len(data)) + longest, _BASE, np.uint64), dtype=np.uint64)
+    back = np.cumprod(np.full(min(PART, len(data)), pow(_BASE, -1, 1 << 64), np.uint64), dtype=np.uint64)
+    for at in range(0, len(data), PART):
+        rows = slice(*np.searchsorted(first, [at, at + PART]))
+        letters = _CODES[data[at:at + PART + longest]]
+        letters *= powers[:len(letters)]
+        sums = np.append(np.uint64(0), np.cumsum(letters, dtype=np.uint64))
+        begin = first[rows] - at
+        out[rows] = (sums[begin + size[rows]] - sums[begin]) * back[begin]
+    return mix(out + size.astype(np.uint64))
 
 
 def first_copies(data: np.ndarray, first: np.ndarray, size: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -144,57 +157,79 @@ def _by_bucket(buckets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
             yield int(buckets[rows[0]]), rows
 
 
+def _runs_of(docs: pa.Table) -> tuple[np.ndarray, ...]:
+    """The texts of a group, their ids and starts, and its runs; whether each is new in the group, and the new ones by gram."""
+    docs = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    data, starts = joined(docs["text"])
+    gram, first, size, twice = runs(data, starts)
+    new = first_copies(data, first, size + LENGTH - 1, _string_hashes(data, first, size + LENGTH - 1))
+    fresh = np.flatnonzero(new)
+    by_gram = fresh[np.argsort(mix(gram[fresh] >> np.uint64(1)), kind="stable")]
+    return data, np.asarray(docs["doc_id"]), starts, gram, first, size, twice, new, by_gram
+
+
 def _grams(shards: int):
-    """Distinct grams of a group, the lowest bit set if the group repeats it."""
+    """Gram, document and digest of each distinct run of a group; the gram's lowest bit is set if the run repeats it."""
     def grams(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        gram, _, _, twice = runs(*joined(table["text"]))
-        distinct, place, counts = np.unique(gram >> np.uint64(1), return_inverse=True, return_counts=True)
-        again = (counts > 1) | (np.bincount(place, twice, len(distinct)) > 0)
-        marked = distinct << np.uint64(1) | again.astype(np.uint64)
-        out = [(b, key[0].as_py(), marked[rows].tobytes()) for b, rows in _by_bucket((mix(distinct) % np.uint64(shards)).astype(np.int64))]
-        return pa.table([pa.array([r[i] for r in out], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.binary()))], ["shard", "part", "grams"])
+        data, ids, starts, gram, first, size, twice, _, rows = _runs_of(table)
+        gram, first, size, twice = gram[rows], first[rows], size[rows], twice[rows]
+        text = memoryview(np.ascontiguousarray(data))
+        digests = b"".join([blake2b(text[a:b], digest_size=12).digest() for a, b in zip(first.tolist(), (first + size + LENGTH - 1).tolist())])
+        digests = np.frombuffer(digests, "<u4").reshape(-1, 3)
+        held = ids[np.searchsorted(starts, first, "right") - 1]
+        marked = (gram & np.uint64(0xFFFFFFFE)).astype("<u4") | twice
+        shard = ((mix(gram >> np.uint64(1)) >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+        out = [(b, key[0].as_py(), marked[r].tobytes(), held[r].tobytes(), digests[r].tobytes()) for b, r in _by_bucket(shard)]
+        kinds = (pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary())
+        return pa.table([pa.array([r[i] for r in out], t) for i, t in enumerate(kinds)], ["shard", "part", "grams", "docs", "digests"])
     return grams
 
 
 def _repeated(crowd: int):
-    """Of each group's grams, those that occur again; the lowest bit set if they are to be split."""
+    """What becomes of each group's runs, a byte for each in their order."""
     def repeated(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        held = [np.frombuffer(x, np.uint64) for x in table["grams"].to_pylist()]
-        every = np.concatenate(held)
-        gram, place, groups = np.unique(every >> np.uint64(1), return_inverse=True, return_counts=True)
-        again = (groups > 1) | (np.bincount(place, every & np.uint64(1), len(gram)) > 0)
-        marked = gram << np.uint64(1) | (groups > crowd).astype(np.uint64)
-        out = [marked[p][again[p]].tobytes() for p in np.split(place, np.cumsum([len(x) for x in held])[:-1])]
-        return pa.table([table["part"], pa.array(out, pa.binary())], ["part", "grams"])
+        held = [len(x) // 4 for x in table["grams"].to_pylist()]
+        marked, docs, digests = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("grams", "<u4"), ("docs", np.int64), ("digests", "<u4")))
+        digests = digests.reshape(-1, 3)
+        low = digests[:, 0].astype(np.uint64) << np.uint64(32) | digests[:, 1]
+        order = np.lexsort((docs, digests[:, 2], low, marked >> 1))
+        gram, low, high = (marked >> 1)[order], low[order], digests[order, 2]
+        other = np.append(True, gram[1:] != gram[:-1])
+        first = other | np.append(True, (low[1:] != low[:-1]) | (high[1:] != high[:-1]))
+        number = np.cumsum(other) - 1
+        texts = np.bincount(number, first)[number]
+        again = (texts > 1) | (np.bincount(number, marked[order] & 1)[number] > 0)
+        fate = np.zeros(len(order), np.uint8)
+        fate[order] = np.where(~first, COPY, np.where(texts > crowd, SPLIT, np.where(again, COMPARED, 0)))
+        out = [x.tobytes() for x in np.split(fate, np.cumsum(held)[:-1])]
+        return pa.table([pa.array([key[0].as_py()] * len(out), pa.int64()), table["part"], pa.array(out, pa.binary())], ["shard", "part", "fates"])
     return repeated
 
 
 def _candidates(shards: int):
-    """Runs with repeated grams: their texts and places, for the shard of the gram."""
+    """Runs that may hold repeats: their places, and the texts to compare, for the shard of the gram."""
     def candidates(key: tuple[pa.Scalar, ...], docs: pa.Table, known: pa.Table) -> pa.Table:
         names = ["shard", "places", "texts"]
         kinds = (pa.int64(), pa.binary(), pa.binary())
-        repeated = np.unique(np.frombuffer(b"".join(known["grams"].to_pylist()), np.uint64))
-        if not docs.num_rows or not len(repeated):
+        if not docs.num_rows or not known.num_rows:
             return pa.table([pa.array([], t) for t in kinds], names)
-        docs = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        data, starts = joined(docs["text"])
-        gram, first, size, _ = runs(data, starts)
-        at = np.minimum(np.searchsorted(repeated >> np.uint64(1), gram >> np.uint64(1)), len(repeated) - 1)
-        known_ = repeated[at] >> np.uint64(1) == gram >> np.uint64(1)
-        split = (repeated[at] & np.uint64(1)).astype(bool)[known_]
-        gram, first, size = gram[known_], first[known_], size[known_]
-        one = np.repeat(split, np.where(split, size, 1))  # runs of crowded grams, start by start
-        nth = np.arange(len(one)) - np.repeat(np.cumsum(np.where(split, size, 1)) - np.where(split, size, 1), np.where(split, size, 1))
-        gram, first, size = (np.repeat(x, np.where(split, size, 1)) for x in (gram, first, size))
+        data, ids, starts, gram, first, size, _, new, by_gram = _runs_of(docs)
+        fate = np.where(new, 0, COPY)
+        fate[by_gram] = np.frombuffer(b"".join(known.sort_by("shard")["fates"].to_pylist()), np.uint8)
+        gram, first, size, fate = (x[fate > 0] for x in (gram, first, size, fate))
+        times = np.where(fate == SPLIT, size, 1)  # runs of crowded grams, start by start
+        nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        gram, first, size, fate = (np.repeat(x, times) for x in (gram, first, size, fate))
+        one = fate == SPLIT
         first, size = first + nth, np.where(one, 1, size)
-        content = _string_hashes(data, first, size + LENGTH - 1)
-        new = first_copies(data, first, size + LENGTH - 1, content)
-        text = np.searchsorted(starts, first, "right") - 1
-        ids = np.asarray(docs["doc_id"])[text]
-        route = np.where(one, content, gram >> np.uint64(1))
-        route = np.where(new, mix(route) % np.uint64(shards), np.uint64(key[0].as_py() % shards)).astype(np.int64)
-        places = np.stack([np.full(len(ids), key[0].as_py()), ids, first, np.where(new, size, -size), np.where(one, content, gram).view(np.int64)], 1)
+        new, strings = fate != COPY, np.flatnonzero(one)
+        content = _string_hashes(data, first[strings], size[strings] + LENGTH - 1)
+        new[strings] = first_copies(data, first[strings], size[strings] + LENGTH - 1, content)
+        gram[strings] = content
+        route = mix(np.where(one, gram, gram >> np.uint64(1)))
+        route = np.where(new, route % np.uint64(shards), np.uint64(key[0].as_py() % shards)).astype(np.int64)
+        held = ids[np.searchsorted(starts, first, "right") - 1]
+        places = np.stack([np.full(len(held), key[0].as_py()), held, first, np.where(new, size, -size), gram.view(np.int64)], 1)
         out = []
         for shard, rows in _by_bucket(route):
             fresh = rows[new[rows]]
@@ -321,8 +356,8 @@ def drop_repeated(docs: DataFrame, crowd: int = CROWD, group: int = GROUP) -> Da
     total = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     shards = 1 + total // group
     texts = texts.select(F.pmod(F.xxhash64("doc_id"), F.lit(shards)).alias("part"), "doc_id", "text")
-    grams = texts.groupBy("part").applyInArrow(_grams(shards), "shard long, part long, grams binary")
-    known = cut(grams.groupBy("shard").applyInArrow(_repeated(crowd), "part long, grams binary"))
+    grams = texts.groupBy("part").applyInArrow(_grams(shards), "shard long, part long, grams binary, docs binary, digests binary")
+    known = cut(grams.groupBy("shard").applyInArrow(_repeated(crowd), "shard long, part long, fates binary"))
     runs_ = texts.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(_candidates(4 * shards), "shard long, places binary, texts binary")
     gone = cut(runs_.groupBy("shard").applyInArrow(_shard, "part long, gone binary"))
     return texts.groupBy("part").cogroup(gone.groupBy("part")).applyInArrow(

@@ -81,6 +81,18 @@ def test_shards_in_small_portions_find_the_same(part, monkeypatch):
     assert removed() == whole == expected(rows)
 
 
+def test_a_passage_of_many_groups_is_sent_once():
+    """Twenty groups with the same random passages: one of them sends texts, the others only places."""
+    rng = random.Random(8)
+    passages = ["".join(rng.choice("abcdefgh ") for _ in range(2000)) for _ in range(5)]
+    tables = [pa.table({"doc_id": [100 * i + g for i in range(5)], "text": passages}) for g in range(20)]
+    grams = pa.concat_tables([module._grams(3)((pa.scalar(g),), t) for g, t in enumerate(tables)])
+    known = pa.concat_tables([module._repeated(64)((pa.scalar(s),), grams.filter(pa.array([x == s for x in grams["shard"].to_pylist()]))) for s in range(3)])
+    runs = [module._candidates(4)((pa.scalar(g),), t, known.filter(pa.array([p == g for p in known["part"].to_pylist()]))) for g, t in enumerate(tables)]
+    sent = [sum(map(len, r["texts"].to_pylist())) for r in runs]
+    assert sum(sent[1:]) == 0 and sent[0] < 10_000 and all(r.num_rows for r in runs[1:])
+
+
 def test_no_documents(no_docs):
     assert drop_repeated(no_docs).count() == 0
 
