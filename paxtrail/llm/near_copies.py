@@ -16,10 +16,11 @@ classes. So buckets of any size give at most two pairs for each member.
 Where more than three documents of several classes meet in a bucket, two of them
 could be alike and both unlike its leaders. Such documents are compared again, with the
 smallest and largest id that has any of their runs of words: two that are closer
-to each other than to the rest share runs that few others have. Then they form
-families around the member whose runs are the most common, so the one closest
+to each other than to the rest share runs that few others have. Then each bucket joins the
+family of its member whose runs are the most common, so the one closest
 to a shared template, and members of different classes are compared in blocks
-inside tasks, which return only links that join two classes.
+inside tasks, which return only links that join two classes. So all documents that
+share a bucket have been compared, or are in one class already.
 
 Texts without words are classes of their own. Repeated ids share a class. Rows
 without an id name no class unless they equal a document that has one. Texts of any
@@ -253,8 +254,9 @@ def links(signed: DataFrame, least: float) -> DataFrame:
 
     weighed = cut(unsettled.drop("class").join(known.select("doc_id", "size", "common"), ["doc_id", "size"]))
     centres = cut(weighed.groupBy("band", "bucket").agg(F.max(F.struct("common", "doc_id")).alias("centre")))
-    families = weighed.join(centres, ["band", "bucket"]).groupBy("doc_id", "size").agg(F.max("centre").alias("centre"))
-    members = cut(_classed(families.select("doc_id", "size", F.col("centre.doc_id").alias("family")), smallest_linked(found)))
+    # a document joins the family of each of its buckets, so all that share a bucket meet
+    families = weighed.join(centres, ["band", "bucket"]).select("doc_id", "size", F.col("centre.doc_id").alias("family")).distinct()
+    members = cut(_classed(families, smallest_linked(found)))
     return found.unionAll(_linked_within(members, signed, least))
 
 

@@ -74,6 +74,20 @@ def test_links_in_crowded_families_are_found(spark, monkeypatch):
         assert len(alike) > 150 and sum(got[i] == got[j] for i, j in alike) >= 0.97 * len(alike)
 
 
+def test_alike_documents_whose_other_buckets_differ_are_linked(spark):
+    """Documents 4 and 5 are alike and share one bucket; each has another one with more common runs."""
+    def doc(doc_id, first, second, *runs):
+        held = np.array([r for part in runs for r in part] + [10_000 * doc_id + i for i in range(5)], "<u4")
+        return doc_id, doc_id, doc_id, True, [first, second], bytearray(np.sort(held).tobytes())
+
+    left, right = range(1, 46), range(46, 91)
+    rows = [doc(4, 7, 8, left, right), doc(5, 7, 9, left, right)]
+    rows += [doc(i, 7, 100 + i, half, range(1000 * i, 1000 * i + 50)) for i, half in ((1, left), (2, right), (6, left), (7, right))]
+    rows += [doc(i, 100 + i, 8, range(100, 200)) for i in range(10, 16)] + [doc(i, 100 + i, 9, range(200, 300)) for i in range(20, 26)]
+    signed = spark.createDataFrame(rows, "doc_id long, digest long, digest2 long, filled boolean, bands array<long>, runs binary")
+    assert (4, 5) in {(r["a"], r["b"]) for r in near_copies.links(signed, 0.8).collect()}
+
+
 def test_signatures_estimate_the_overlap_of_counts():
     a, b = "x y z " * 30 + " ".join(map(str, range(60))), "x y z " * 50 + " ".join(map(str, range(20, 90)))
     text, items, counts = runs(*joined(pa.array([a, b])))
