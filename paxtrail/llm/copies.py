@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 BLANKS = b" \t\n\x0b\x0c\r"
 #: Bytes of text that a trie keeps in memory.
-HELD = 96 << 20
+HELD = 32 << 20
 #: Files that take the strings a full trie does not hold.
 FILES = 16
 

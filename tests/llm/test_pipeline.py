@@ -47,3 +47,11 @@ def test_toxic_documents_go_and_clean_ones_stay(spark, data_dir):
     labels = table(spark, root, "labels").select("doc_id", "toxic").collect()
     clean, toxic = ([r["doc_id"] in left for r in labels if r["toxic"] == x] for x in (0, 1))
     assert sum(clean) > 0.95 * len(clean) and sum(toxic) < 0.2 * len(toxic)
+
+
+def test_long_texts_reach_python_in_bounded_batches(spark):
+    """Made-up texts of 10,000 letters: 30 MB in one partition."""
+    long = spark.range(0, 3000, 1, 1).selectExpr("id as doc_id", "repeat('a', 10000) as text", "'en' as lang", "'s' as source", "10000L as n_chars")
+    pipeline.drop_copies(spark, long, "")
+    sizes = long.select("text").mapInArrow(lambda batches: (b.slice(0, 1).set_column(0, "text", [str(b.nbytes)]) for b in batches), "text string")
+    assert max(int(r["text"]) for r in sizes.collect()) < 2 * pipeline.BATCH
