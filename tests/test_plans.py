@@ -50,3 +50,10 @@ def test_lookups_over_the_bound_are_not_broadcast(spark):
     assert sized_broadcast(dim, max_rows=10, max_bytes=1) is not dim
     assert bounded_broadcast(dim, max_bytes=1) is dim
     assert bounded_broadcast(dim) is not dim
+
+
+def test_mirror_rows_are_dealt_before_repeats_are_folded(spark, sf001):
+    from paxtrail.plans.mirrors import mirror_rows
+    from paxtrail.sources.feeds import read_feed
+    plan = _plan(mirror_rows("checkins", read_feed(spark, sf001, "checkins")))
+    assert plan.count("Exchange") == 1 and plan.rindex("Aggregate") < plan.index("Exchange")
