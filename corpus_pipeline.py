@@ -65,7 +65,8 @@ def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its exact text."""
     _bound_batches(spark)
     ranks = vocabulary("byte_bpe_50k.tiktoken")
-    encoded = docs.withColumn("ids", tokens.encode(F.col("text"), ranks))
+    # stored between the two: in one plan, each would hold Python workers with a vocabulary of their own
+    encoded = cut(docs.select("doc_id", "lang", "source", "text", tokens.encode(F.col("text"), ranks).alias("ids")))
     same = tokens.decode(F.col("ids"), ranks) == F.coalesce("text", F.lit("")).cast("binary")
     return encoded.select("doc_id", "lang", "source", "ids", F.size("ids").cast("long").alias("n_tokens"), same.alias("decodes"))
 

@@ -38,6 +38,11 @@ def test_encoding_decodes(spark, docs, tokenizer_dir):
     assert len(rows) == docs.count() and all(r["decodes"] and r["n_tokens"] == len(r["ids"]) for r in rows)
 
 
+def test_encoding_and_decoding_do_not_hold_python_workers_at_once(spark, docs, tokenizer_dir):
+    plan = pipeline.encode(spark, docs, "")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_toxic_documents_go_and_clean_ones_stay(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     documents = table(spark, root, "documents")
