@@ -165,3 +165,11 @@ def test_a_split_table_may_start_without_rows(spark):
     assert read_table(spark, path, nothing.schema, [D1]).count() == 0
     upsert_by_id(spark, path, spark.createDataFrame([("1", "x", D1)], MIRROR), partition_by="day")
     assert rows_of(read_table(spark, path).collect()) == [("1", "x", "2024-01-01")]
+
+
+def test_new_partitions_are_written_once(spark):
+    path, schema = new_scratch_path(spark, "t"), "id string, v string, day date"
+    replace_by_id(spark, path, spark.createDataFrame([("1", "a", D1), ("1", "a", D1), (None, "n", D1)], schema), partition_by="day")
+    out = replace_by_id(spark, path, spark.createDataFrame([("2", "b", D2), ("2", "b", D2)], schema), partition_by="day")
+    assert sorted((r["id"] or "", r["v"]) for r in out.collect()) == [("", "n"), ("1", "a"), ("2", "b")]
+    assert not any(tables.path_exists(spark, path + kind) for kind in (tables.MERGED, tables.WHOLE))
